@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides (code lists, download logs, period lists) are broadcast only
+# when a count shows they stay under this many rows; beyond it the join is
+# left to the optimizer (sort-merge or shuffled hash join).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows (stops counting past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` if its row count is under the bound, else ``df`` unchanged."""
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
