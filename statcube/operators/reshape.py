@@ -108,8 +108,14 @@ def pivot_periods(df: DataFrame, keys: Sequence[str], period: str, value: str,
     keys = list(keys)
     collected = df.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(period), F.col(value)))).alias("_m"))
-    filled = F.map_from_arrays(periods, F.transform(periods, lambda p: F.try_element_at(F.col("_m"), p)))
-    return collected.select(*keys, filled.alias(out))
+    # The period list is projected first: a subquery may not sit inside a lambda.
+    listed = collected.select(*keys, "_m", periods.alias("_periods"))
+    return listed.select(*keys, fill_periods(F.col("_m"), F.col("_periods")).alias(out))
+
+
+def fill_periods(values: Column, periods: Column) -> Column:
+    """A map from every period of ``periods`` to its entry in ``values`` (or null)."""
+    return F.map_from_arrays(periods, F.transform(periods, lambda p: F.try_element_at(values, p)))
 
 
 def unpivot_map(df: DataFrame, ids: Sequence[str], map_col: str = "values",
