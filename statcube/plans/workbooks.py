@@ -141,8 +141,10 @@ def latest_workbook_download(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the quarterly tables ----------------------------------------------------
 
 def _header_fields(heads: DataFrame, spec: WorkbookSpec) -> DataFrame:
+    """Series fields of each header; a column without header text is no series."""
     parts = split_header("header", len(spec.fields))
-    out = heads.select("*", *[p.alias(name) for p, name in zip(parts, spec.fields)])
+    named = heads.filter(F.col("header").isNotNull() & (clean_label("header") != ""))
+    out = named.select("*", *[p.alias(name) for p, name in zip(parts, spec.fields)])
     for column, mapping in spec.replacements.items():
         out = out.withColumn(column, replace_labels(column, mapping))
     if spec.measure is not None:
