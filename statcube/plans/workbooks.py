@@ -335,11 +335,13 @@ def workbook_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each workbook series value changes across successive downloads."""
     sheet, runs = _ok_sheet(spark, base_dir)
     heads = headers(sheet).select("path", "col", clean_label("header").alias("series"))
-    rows = data_rows(sheet).select("path", "row", "quarter")
+    # A data row without a day serial has no quarter and cannot be tracked.
+    rows = data_rows(sheet).filter(F.col("quarter").isNotNull()).select("path", "row", "quarter")
     values = data_cells(sheet).filter(F.col("numeric"))
     joined = (values.join(heads, ["path", "col"], "inner").join(rows, ["path", "row"], "inner")
               .join(runs, "path", "inner"))
-    order = F.struct("as_of", "run_id")
+    # Download order; the value breaks ties between columns of one download.
+    order = F.struct("as_of", "run_id", "value")
     return joined.groupBy("workbook", "series", "quarter").agg(
         F.count_distinct("path").alias("n_downloads"), F.count_distinct("value").alias("n_values"),
         F.min_by("value", order).alias("first_value"), F.max_by("value", order).alias("last_value"))
