@@ -70,23 +70,30 @@ def densify(cells: DataFrame, series_keys: Sequence[str], period: str,
             periods: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Give every series of ``cells`` a row for every period of ``periods``.
 
-    ``periods`` (default: ``cells``) supplies the period values. With
-    ``within`` (columns that are also series keys, e.g. the dataflow), each
-    series gets the periods seen in its own group only. Missing cells come
-    back with null values. The grid and the cells join on series and period;
-    when ``cells`` is hash-partitioned by the series keys, the join and a
-    window over the series reuse that partitioning.
+    ``cells`` holds at most one row per series and period. ``periods``
+    (default: ``cells``) supplies the period values; with ``within`` (columns
+    that are also series keys, e.g. the dataflow) each series gets the periods
+    seen in its own group only. Missing cells come back with null values.
+
+    Each series' cells are collected into a map keyed by period (bounded by
+    the period list) and the period list is exploded against it: one
+    aggregation on the series keys, no join and no cross join. When ``cells``
+    is hash-partitioned by the series keys, this and a window over the series
+    run without another exchange.
     """
     series_keys, within = list(series_keys), list(within)
+    values = [c for c in cells.columns if c not in series_keys and c != period]
     source = periods if periods is not None else cells
-    series = cells.select(*series_keys).distinct()
+    packed = cells.groupBy(*series_keys).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.col(period), F.struct(*[F.col(v) for v in values])))).alias("_cells"))
     if not within:
-        grid = period_grid(series, series_keys, period_list(source, period), period)
+        grid = packed.select(*series_keys, "_cells", F.explode(period_list(source, period)).alias(period))
     else:
-        lists = group_period_lists(source, within, period)
-        grid = (series.join(broadcast_if_bounded(lists), within, "left")
-                .select(*series_keys, F.explode("_periods").alias(period)))
-    return grid.join(cells, [*series_keys, period], "left")
+        lists = broadcast_if_bounded(group_period_lists(source, within, period))
+        grid = packed.join(lists, within, "left").select(
+            *series_keys, "_cells", F.explode("_periods").alias(period))
+    cell = F.try_element_at(F.col("_cells"), F.col(period))
+    return grid.select(*series_keys, period, *[cell[v].alias(v) for v in values])
 
 
 def group_period_lists(periods: DataFrame, within: Sequence[str], period: str) -> DataFrame:

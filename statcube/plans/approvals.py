@@ -6,10 +6,12 @@ history per series, pivots the three measures side by side, gives every
 series a row for every month seen, adds 12-month trailing sums and decodes
 the codes to labels.
 
-Plan shape (national and state table): scan with the slice pushed to Parquet
--> partial aggregate of revisions -> exchange on the observation key ->
-exchange on the series key, shared by the measure pivot, the month grid join
-and the trailing window -> broadcast code-list joins -> write.
+Plan shape (national and state table): one scan with the slice pushed to
+Parquet -> partial aggregate of revisions (repeats combine map-side) ->
+exchange on the observation key -> exchange on the series key, shared by the
+measure pivot, the per-series month grid and the trailing window ->
+broadcast code-list joins -> write. The month list reaches the grid as a
+scalar subquery over the ``time_period`` column.
 """
 
 from __future__ import annotations
@@ -79,7 +81,10 @@ def joined_vintage_cells(obs: DataFrame, series_keys: Sequence[str]) -> DataFram
     """
     series_keys = list(series_keys)
     cur = current_observations(obs.select(*_OBS_COLUMNS), APPROVAL_KEY).repartition(*series_keys)
-    overlap = F.min("dataflow") != F.max("dataflow")
+    # Two dataflows in one group differ in their 64-bit hashes; fixed-width
+    # aggregates keep the pivot a hash aggregate.
+    flow = F.xxhash64("dataflow")
+    overlap = F.min(flow) != F.max(flow)
     aggs = []
     for code, name in APPROVAL_MEASURES.items():
         cell = F.max(F.when(F.col("measure") == code, F.col("obs_value")))

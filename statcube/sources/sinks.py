@@ -74,16 +74,19 @@ def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = (),
     text.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+# Reading back: an empty field is null, a quoted empty field ("") the empty
+# string; the null marker is set to text that never occurs in a field.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                   headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV folder back with every field as text (no inference).
+    """Read a CSV folder back with every field as text (no type inference).
 
     ``headers`` maps column names to the presentation names of the file; the
-    result uses the column names. Empty fields read back as null.
+    result uses the column names.
     """
-    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
+    df = spark.read.options(**READ_OPTIONS).csv(path)
     if headers:
         back = {v: k for k, v in headers.items()}
         df = df.select(*[F.col(f"`{n}`").alias(back.get(n, n)) for n in df.columns])
