@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from statcube.plans import activity, approvals, codes, observations, small_area, workbooks
+from statcube.streaming import upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,6 +44,7 @@ JOBS: dict[str, Job] = {
     "period_index": observations.period_index,
     "month_end_calendar": observations.month_end_calendar,
     "unknown_codes_report": observations.unknown_codes_report,
+    "incremental_approvals_refresh": upserts.incremental_approvals_refresh,
     "ingest_approval_messages": observations.ingest_approval_messages,
     "ingest_activity_messages": observations.ingest_activity_messages,
     "ingest_quarantine_summary": observations.ingest_quarantine_summary,
@@ -79,4 +81,10 @@ JOBS: dict[str, Job] = {
     "download_release_coverage": workbooks.download_release_coverage,
     "stale_workbook_check": workbooks.stale_workbook_check,
     "duplicate_workbook_downloads": workbooks.duplicate_workbook_downloads,
+    # streams
+    "stream_approval_upsert": upserts.stream_approval_upsert,
+    "stream_activity_upsert": upserts.stream_activity_upsert,
+    "stream_year_end_approvals": upserts.stream_year_end_approvals,
+    "stream_shard_status": upserts.stream_shard_status,
+    "stream_workbook_series": upserts.stream_workbook_series,
 }

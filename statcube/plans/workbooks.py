@@ -278,7 +278,13 @@ def _trailing_nonempty(parts: Column) -> Column:
 def workbook_long_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every successful download's data sheet as long rows: header fields,
     quarter and value."""
-    sheet, runs = _ok_sheet(spark, base_dir)
+    return long_series_table(tables.workbook_cells(spark, base_dir), tables.download_runs(spark, base_dir))
+
+
+def long_series_table(cells: DataFrame, runs: DataFrame) -> DataFrame:
+    """Long series rows of the cells of successful downloads (see :func:`workbook_long_series`)."""
+    runs = broadcast_if_bounded(ok_runs(runs).select("run_id", "workbook", "as_of", "path"))
+    sheet = sheet_cells(cells.join(runs.select("path"), "path", "left_semi"))
     fields = _trailing_nonempty(F.transform(F.split("header", ";"), lambda p: strip_edges(p)))
     heads = headers(sheet).join(runs, "path", "inner").withColumn("fields", fields)
     grid = with_values(series_grid(heads, data_rows(sheet)), data_cells(sheet))

@@ -80,10 +80,13 @@ def run_dir(spark: SparkSession, job: str, out_root: str | None = None) -> str:
     return _join(root, "statcube", job, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def stable_dir(spark: SparkSession, job: str, out_root: str | None = None) -> str:
-    """A folder that stays the same across runs of ``job`` (progress records, stream state)."""
-    root = out_root or shared_root(spark)
-    return _join(root, "statcube", job, "state")
+def stable_dir(spark: SparkSession, job: str, *parts: str, out_root: str | None = None) -> str:
+    """A folder that stays the same across runs and sessions of ``job``
+    (progress records, stream checkpoints): below ``out_root`` or the
+    configured ``spark.checkpoint.dir`` itself rather than the per-application
+    subfolder Spark creates in it."""
+    root = out_root or spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return _join(root, "statcube", job, "state", *parts)
 
 
 def _join(root: str, *parts: str) -> str:
