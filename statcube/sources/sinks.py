@@ -10,14 +10,21 @@ sort is given.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Code of this module runs inside tasks; ship it with them rather than
+# relying on the package being installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
