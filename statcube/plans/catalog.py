@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "activity_adjustment_comparison": activity.activity_adjustment_comparison,
     "activity_wide_quarters": activity.activity_wide_quarters,
     "activity_decoded_long": activity.activity_decoded_long,
+    "activity_range_year_end": activity.activity_range_year_end,
     # observations: current tables, reports, ingest
     "current_approval_observations": observations.current_approval_observations,
     "current_activity_observations": observations.current_activity_observations,
