@@ -290,10 +290,14 @@ ACTIVITY_INGEST_COLUMNS = ["message_id", "dataflow", *ACTIVITY_DIMENSIONS, "time
                            "prepared_at", "landed_at"]
 
 
-def validated_approvals(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with ``reason``) of distinct input rows."""
+def marked_approvals(obs: DataFrame) -> DataFrame:
+    """Distinct landed approvals rows, each with the ``reason`` it is bad (or null)."""
     distinct = obs.distinct()
-    marked = distinct.withColumn("reason", approval_problem(distinct))
+    return distinct.withColumn("reason", approval_problem(distinct))
+
+
+def split_approvals(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with ``reason``) of marked approvals rows."""
     good = (marked.filter(F.col("reason").isNull())
             .withColumn("obs_value", nan_to_null("obs_value"))
             .withColumn("period_end", month_end("time_period"))
@@ -301,9 +305,17 @@ def validated_approvals(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, marked.filter(F.col("reason").isNotNull())
 
 
-def validated_activity(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validated_approvals(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with ``reason``) of distinct input rows."""
+    return split_approvals(marked_approvals(obs))
+
+
+def marked_activity(obs: DataFrame) -> DataFrame:
     distinct = obs.distinct()
-    marked = distinct.withColumn("reason", activity_problem(distinct))
+    return distinct.withColumn("reason", activity_problem(distinct))
+
+
+def split_activity(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = (marked.filter(F.col("reason").isNull())
             .withColumn("obs_value", nan_to_null("obs_value"))
             .withColumn("quarter", quarter_label("time_period"))
@@ -312,24 +324,44 @@ def validated_activity(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, marked.filter(F.col("reason").isNotNull())
 
 
+def validated_activity(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_activity(marked_activity(obs))
+
+
 def ingest_approval_messages(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Validate landed approvals rows under the declared schema; write clean
     rows partitioned by dataflow and bad rows to a quarantine with a reason."""
     out = output(spark, "ingest_approval_messages", out_root)
-    good, bad = validated_approvals(tables.approval_obs(spark, base_dir))
-    save_result(spark, bad, out, "quarantine")
-    return save_result(spark, good, out, "observations", partition_by=["dataflow"])
+    marked = marked_approvals(tables.approval_obs(spark, base_dir))
+    return _write_ingest(spark, out, marked, split_approvals, ["dataflow"])
 
 
 def ingest_activity_messages(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Validate landed activity rows; write clean rows partitioned by the
     quarter's year and bad rows to a quarantine with a reason."""
     out = output(spark, "ingest_activity_messages", out_root)
-    good, bad = validated_activity(tables.activity_obs(spark, base_dir))
-    save_result(spark, bad, out, "quarantine")
-    table = good.withColumn("quarter_year", F.substring("quarter", 1, 4))
-    return save_result(spark, table, out, "observations",
-                       partition_by=["quarter_year"]).drop("quarter_year")
+    marked = marked_activity(tables.activity_obs(spark, base_dir))
+
+    def split(m: DataFrame) -> tuple[DataFrame, DataFrame]:
+        good, bad = split_activity(m)
+        return good.withColumn("quarter_year", F.substring("quarter", 1, 4)), bad
+
+    return _write_ingest(spark, out, marked, split, ["quarter_year"]).drop("quarter_year")
+
+
+def _write_ingest(spark: SparkSession, out, marked: DataFrame, split, partition_by: list[str]) -> DataFrame:
+    """Write the quarantine and the clean table from one pass of marked rows.
+
+    The distinct over the landed rows is kept in memory across the two writes
+    so its shuffle runs once; a lost block is recomputed from the scan.
+    """
+    marked.persist()
+    try:
+        good, bad = split(marked)
+        save_result(spark, bad, out, "quarantine")
+        return save_result(spark, good, out, "observations", partition_by=partition_by)
+    finally:
+        marked.unpersist()
 
 
 def ingest_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
