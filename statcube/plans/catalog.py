@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "approvals_as_known_at": observations.approvals_as_known_at,
     "observation_duplicates_report": observations.observation_duplicates_report,
     "observation_revisions": observations.observation_revisions,
+    "revision_summary_by_release": observations.revision_summary_by_release,
     "vintage_overlap_check": observations.vintage_overlap_check,
     "series_gaps_report": observations.series_gaps_report,
     "approval_series_catalogue": observations.approval_series_catalogue,

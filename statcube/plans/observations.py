@@ -114,6 +114,31 @@ def observation_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
                     (F.col("latest_value") - F.col("first_value")).alias("revision")))
 
 
+def revision_summary_by_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each approvals release revised what earlier releases said.
+
+    Per observation key, each release's value is that of its latest row
+    (landing, then message, then the greater value); a key's revision at a
+    release is its value minus its value at the key's previous release. One
+    row per dataflow and release: observations it carried, how many had an
+    earlier release, how many of those changed (null counting as a value) and
+    the mean absolute revision.
+    """
+    versions = approval_versions(tables.approval_obs(spark, base_dir))
+    per_release = versions.groupBy(*APPROVAL_KEY, "prepared_at").agg(
+        F.max_by("obs_value", F.struct("landed_at", "message_id", "obs_value")).alias("value"))
+    w = Window.partitionBy(*APPROVAL_KEY).orderBy("prepared_at")
+    stepped = per_release.select("dataflow", "prepared_at", "value",
+                                 F.lag("value").over(w).alias("previous"),
+                                 (F.row_number().over(w) > 1).alias("has_previous"))
+    changed = F.col("has_previous") & ~F.col("value").eqNullSafe(F.col("previous"))
+    return stepped.groupBy("dataflow", "prepared_at").agg(
+        F.count(F.lit(1)).alias("n_observations"),
+        F.count(F.when(F.col("has_previous"), 1)).alias("n_repeated"),
+        F.count(F.when(changed, 1)).alias("n_revised"),
+        F.avg(F.abs(F.col("value") - F.col("previous"))).alias("mean_abs_revision"))
+
+
 def vintage_overlap_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series-months present in both vintages; an empty result means the
     vintages can be joined into one history. Use :func:`require_empty` to stop
