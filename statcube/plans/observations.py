@@ -69,7 +69,8 @@ def current_activity_observations(spark: SparkSession, base_dir: str,
     return save_result(spark, current_activity_table(versions), out, "current")
 
 
-DEFAULT_CUTOFF = "2023-12-31 23:59:59"
+# An instant: the offset makes it independent of the session time zone.
+DEFAULT_CUTOFF = "2023-12-31T23:59:59Z"
 
 
 def approvals_as_known_at(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -112,6 +112,8 @@ VALUE_NOT_COMMENCED = WorkbookSpec(
 )
 
 SPECS = {s.workbook: s for s in (DEMOLITIONS, DWELLINGS_NOT_COMMENCED, VALUE_NOT_COMMENCED)}
+# Workbooks released monthly; the others follow the quarterly release rule.
+MONTHLY_WORKBOOKS = sorted(s.workbook for s in SPECS.values() if s.monthly_release)
 
 
 # --- downloads ---------------------------------------------------------------
@@ -356,7 +358,7 @@ def workbook_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- release tags and coverage ---------------------------------------------
 
 def _release_tag() -> Column:
-    return F.when(F.col("workbook") == DEMOLITIONS.workbook, monthly_release_tag("as_of")).otherwise(
+    return F.when(F.col("workbook").isin(MONTHLY_WORKBOOKS), monthly_release_tag("as_of")).otherwise(
         quarterly_release_tag("as_of"))
 
 
@@ -386,7 +388,7 @@ def stale_workbook_check(spark: SparkSession, base_dir: str) -> DataFrame:
     dates = cells.filter((F.col("sheet") == "Data1") & (F.col("col") == 1) & (F.col("row") >= FIRST_DATA_ROW))
     latest = dates.groupBy("path").agg(F.max(parse_integer("cell")).alias("_serial"))
     joined = runs.join(latest, "path", "left")
-    expected = F.when(F.col("workbook") == DEMOLITIONS.workbook, monthly_release_quarter("as_of")).otherwise(
+    expected = F.when(F.col("workbook").isin(MONTHLY_WORKBOOKS), monthly_release_quarter("as_of")).otherwise(
         quarterly_release_quarter("as_of"))
     actual = quarter_of_date(F.when(F.col("_serial").isNotNull(), serial_to_date("_serial")))
     out = joined.select("run_id", "workbook", "as_of", expected.alias("expected_quarter"),
