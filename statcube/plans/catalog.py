@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "shard_status_report": small_area.shard_status_report,
     "small_area_approvals_wide": small_area.small_area_approvals_wide,
     "small_area_preview": small_area.small_area_preview,
+    "small_area_state_consistency": small_area.small_area_state_consistency,
     "shard_region_coverage": small_area.shard_region_coverage,
     "shard_request_manifest": small_area.shard_request_manifest,
     "series_request_keys": small_area.series_request_keys,
