@@ -10,6 +10,10 @@ written without negative examples:
 The second part estimates the loss on bad text. A true loss is never negative, so
 the estimate is held at zero, which keeps the model from fitting the sample's noise.
 
+The clamp and an inexact prior leave the scores of bad text too close to one half, so
+a last step fits the score's slope and offset to labelled rows of both kinds. It
+changes no document's rank.
+
 The model is a logistic function of writing statistics: kinds of characters, word
 lengths and repetition. They are computed over the whole text in any language. Ids,
 labels, languages and sources are no inputs.
@@ -18,7 +22,7 @@ labels, languages and sources are no inputs.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 
 from statcube.llm.corpus import read
 
-# Documents of each kind (positive, unlabelled) that the model is fitted on, about.
+# Documents of each kind (labelled, unlabelled) that the model is fitted on, about.
 SAMPLE = 20_000
 
 # Documents scored below this are rejected.
@@ -105,6 +109,23 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityMo
     return QualityModel(mean, scale, w[:-1], float(w[-1]), prior)
 
 
+def calibrated(model: QualityModel, features: np.ndarray, good: np.ndarray) -> QualityModel:
+    """``model`` with the slope and offset that suit labelled examples best (Newton steps on their
+    log loss, with a weak pull towards no change). Needs examples of both kinds."""
+    if not good.any() or good.all():
+        return model
+    p = np.clip(model.score(features), 1e-9, 1 - 1e-9)
+    x = np.column_stack([np.log(p / (1 - p)), np.ones(len(p))])
+    start = np.array([1.0, 0.0])
+    w = start.copy()
+    for _ in range(50):
+        q = 1 / (1 + np.exp(-np.clip(x @ w, -40, 40)))
+        step = np.linalg.solve((x * (q * (1 - q))[:, None]).T @ x + np.eye(2), x.T @ (q - good) + (w - start))
+        w = w - np.clip(step, -1, 1)
+    slope = max(w[0], 0.1)
+    return replace(model, weights=model.weights * slope, bias=float(model.bias * slope + w[1]))
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """Whether a document is kept from training: a fifth of all, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))
@@ -116,30 +137,31 @@ def _sampled(rows: DataFrame, bound: int) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, bound / max(n, 1))) + 1)
 
 
-def _features_of(docs: DataFrame) -> np.ndarray:
+def _features_of(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features and ``quality`` of each row."""
     def each(batches):
         for batch in batches:
-            yield pd.DataFrame({"features": list(text_features(batch["text"].tolist()))})
+            yield pd.DataFrame({"features": list(text_features(batch["text"].tolist())), "quality": batch["quality"]})
 
-    found = docs.select("text").mapInPandas(each, "features array<double>").toPandas()["features"]
-    return np.stack(found) if len(found) else np.zeros((0, N_FEATURES))
+    found = docs.select("text", "quality").mapInPandas(each, "features array<double>, quality int").toPandas()
+    return np.stack(found["features"]) if len(found) else np.zeros((0, N_FEATURES)), found["quality"].to_numpy()
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit on about ``sample`` positives and as many unlabelled documents, none of them held out.
+    """Fit on about ``sample`` labelled and as many unlabelled documents, none of them held out.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). Rows with a null label or id
     are left out; of a repeated id, one label counts (the greater).
     """
     known = (labels.filter(~held_out() & F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-             .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+             .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality")))
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     texts = docs.select("doc_id", "text").filter(~held_out())
-    positives = _sampled(known.filter("quality = 1").select("doc_id"), sample)
-    # The sampled ids are bounded, so the texts stay where they are.
-    positive = _features_of(texts.join(F.broadcast(positives), "doc_id", "left_semi"))
-    unlabelled = _features_of(_sampled(texts, sample))
-    return fit(positive, unlabelled, 0.5 if prior is None else prior)
+    # The sampled labels are bounded, so they go to the texts.
+    features, quality = _features_of(texts.join(F.broadcast(_sampled(known, sample)), "doc_id"))
+    unlabelled, _ = _features_of(_sampled(texts, sample).withColumn("quality", F.lit(0)))
+    model = fit(features[quality == 1], unlabelled, 0.5 if prior is None else prior)
+    return calibrated(model, features, quality == 1)
 
 
 def scorer(model: QualityModel) -> Callable[[Column], Column]:
