@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statcube.operators.joins import BROADCAST_MAX_ROWS, is_bounded
 
 
 def resolve_codelists(code_lists: DataFrame) -> DataFrame:
@@ -30,32 +29,17 @@ def decode_dimensions(df: DataFrame, resolved: DataFrame, columns: Mapping[str,
 
     The code list of a column is the one under its upper-cased name unless
     ``dimensions`` says otherwise. An unknown code gives a null label and the
-    row stays. When a count proves the needed code lists small, all of them
-    reach the tasks as one ``(dimension, code) -> label`` map computed by a
-    single scalar subquery, and decoding is a map lookup; otherwise each
-    dimension is a left join, left to the optimizer.
+    row stays. Each dimension is a left join with its few codes; Spark sends them
+    to the rows when they are small, and splits frequent codes when they are not.
     """
     dimensions = dict(dimensions or {})
-    dims = {c: dimensions.get(c, c.upper()) for c in columns}
-    lookup = resolved.filter(F.col("dimension").isin(sorted(set(dims.values())))).select(
-        "dimension", "code", "label")
-    if is_bounded(lookup, BROADCAST_MAX_ROWS):
-        entries = F.map_from_entries(F.collect_list(F.struct(
-            F.concat_ws(_SEP, "dimension", "code"), F.col("label"))))
-        labels = lookup.select(entries).scalar()
-        return df.withColumns({out: F.try_element_at(labels, F.concat_ws(_SEP, F.lit(dims[c]), F.col(c)))
-                               for c, out in columns.items()})
     for code_col, label_col in columns.items():
-        side = lookup.filter(F.col("dimension") == dims[code_col]).select(
+        side = resolved.filter(F.col("dimension") == dimensions.get(code_col, code_col.upper())).select(
             F.col("code").alias("_code"), F.col("label").alias(label_col))
         df = df.join(side, df[code_col] == side["_code"], "left").drop("_code")
     return df
 
 
-# Separates dimension and code in the keys of the label map.
-_SEP = "\u0001"
-
-
 def dimension_members(resolved_or_raw: DataFrame, dimension: str) -> DataFrame:
     """Members of one dimension numbered from 1 in definition order.
 

@@ -14,12 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statcube.operators.joins import broadcast_if_bounded
-
-# A period list is one value per month or quarter of the calendar; this bound
-# guards the scalar subquery that carries it to every task.
-MAX_PERIODS = 100_000
-
 
 def pivot_measures(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str],
                    measure: str = "measure", value: str = "obs_value",
@@ -51,13 +45,10 @@ def measure_cell(hit: Column, value: Column, name: str, strict: bool = True) ->
 def period_list(periods: DataFrame, period: str) -> Column:
     """Sorted distinct values of ``period`` as one array, by scalar subquery.
 
-    The subquery runs once; its result reaches every task as a literal. It
-    fails if the list is longer than :data:`MAX_PERIODS`.
+    The subquery runs once; its result, a value per month or quarter of the
+    calendar, reaches every task as a literal. Nulls are left out.
     """
-    arr = F.array_sort(F.collect_set(F.col(period)))
-    guarded = F.when(F.size(arr) > MAX_PERIODS,
-                     F.raise_error(F.lit("period list too long to distribute"))).otherwise(arr)
-    return periods.select(guarded).scalar()
+    return periods.select(F.array_sort(F.collect_set(F.col(period)))).scalar()
 
 
 def period_grid(series: DataFrame, series_keys: Sequence[str], periods: Column,
@@ -73,7 +64,8 @@ def densify(cells: DataFrame, series_keys: Sequence[str], period: str,
     ``cells`` holds at most one row per series and period. ``periods``
     (default: ``cells``) supplies the period values; with ``within`` (columns
     that are also series keys, e.g. the dataflow) each series gets the periods
-    seen in its own group only. Missing cells come back with null values.
+    seen in its own group only. Missing cells come back with null values. Cells
+    without a period (a malformed label) have no place in the grid and are left out.
 
     Each series' cells are collected into a map keyed by period (bounded by
     the period list) and the period list is exploded against it: one
@@ -84,12 +76,12 @@ def densify(cells: DataFrame, series_keys: Sequence[str], period: str,
     series_keys, within = list(series_keys), list(within)
     values = [c for c in cells.columns if c not in series_keys and c != period]
     source = periods if periods is not None else cells
-    packed = cells.groupBy(*series_keys).agg(F.map_from_entries(F.collect_list(
+    packed = cells.filter(F.col(period).isNotNull()).groupBy(*series_keys).agg(F.map_from_entries(F.collect_list(
         F.struct(F.col(period), F.struct(*[F.col(v) for v in values])))).alias("_cells"))
     if not within:
         grid = packed.select(*series_keys, "_cells", F.explode(period_list(source, period)).alias(period))
     else:
-        lists = broadcast_if_bounded(group_period_lists(source, within, period))
+        lists = group_period_lists(source, within, period)
         grid = packed.join(lists, within, "left").select(
             *series_keys, "_cells", F.explode("_periods").alias(period))
     cell = F.try_element_at(F.col("_cells"), F.col(period))
@@ -98,10 +90,7 @@ def densify(cells: DataFrame, series_keys: Sequence[str], period: str,
 
 def group_period_lists(periods: DataFrame, within: Sequence[str], period: str) -> DataFrame:
     """One row per group with the sorted distinct periods seen in it (``_periods``)."""
-    arr = F.array_sort(F.collect_set(F.col(period)))
-    guarded = F.when(F.size(arr) > MAX_PERIODS,
-                     F.raise_error(F.lit("period list too long to distribute"))).otherwise(arr)
-    return periods.groupBy(*within).agg(guarded.alias("_periods"))
+    return periods.groupBy(*within).agg(F.array_sort(F.collect_set(F.col(period))).alias("_periods"))
 
 
 def pivot_periods(df: DataFrame, keys: Sequence[str], period: str, value: str,

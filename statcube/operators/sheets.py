@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from statcube.functions.numbers import is_decimal_text, parse_decimal, parse_integer
 from statcube.functions.labels import strip_edges
 from statcube.functions.periods import quarter_end_of_date, quarter_of_date, serial_to_date
-from statcube.operators.joins import broadcast_if_bounded
 
 DATA_SHEET = "Data1"
 HEADER_ROW = 1
@@ -75,7 +74,7 @@ def series_grid(heads: DataFrame, rows: DataFrame) -> DataFrame:
     """
     per_path = (rows.filter(F.col("date").isNotNull()).groupBy("path")
                 .agg(F.collect_list(F.struct("row", "date", "quarter", "quarter_end")).alias("_rows")))
-    joined = heads.join(broadcast_if_bounded(per_path), "path", "inner")
+    joined = heads.join(per_path, "path", "inner")
     exploded = joined.select(*heads.columns, F.explode("_rows").alias("_r"))
     return exploded.select(*heads.columns, "_r.row", "_r.date", "_r.quarter", "_r.quarter_end")
 

@@ -219,7 +219,7 @@ def densified_approvals(spark: SparkSession, base_dir: str) -> DataFrame:
 def approvals_wide_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """National and state series in wide form: a map from every month of the
     joined history to the series' value."""
-    obs = national_slice(tables.approval_obs(spark, base_dir))
+    obs = tables.approval_obs(spark, base_dir).filter(F.col("region_type").isin("AUS", "STE"))
     cells = current_by_series_month(obs)
     months = period_list(obs.select(F.col("time_period").alias("month")), "month")
     return pivot_periods(cells, SERIES, "month", "obs_value", months)

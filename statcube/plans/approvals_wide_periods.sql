@@ -1,6 +1,6 @@
 -- Reference SQL (DuckDB dialect) over the landed tables: national and state approvals
 -- series in wide form, a map from every month of the joined history.
-WITH slice AS (SELECT * FROM approval_obs WHERE building_type IN ('TOT','150','130','134','133','132','131','120','122','121','110') AND region_type IN ('AUS','STE')),
+WITH slice AS (SELECT * FROM approval_obs WHERE region_type IN ('AUS','STE')),
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, CASE WHEN isnan(obs_value) THEN NULL ELSE obs_value END AS v,

@@ -13,7 +13,6 @@ from statcube.functions.periods import (MONTH_PATTERN, QUARTER_PATTERN, month_en
                                         period_end, period_label, quarter_end_of_period,
                                         quarter_label)
 from statcube.functions.labels import strip_edges
-from statcube.operators.joins import broadcast_if_bounded
 from statcube.operators.revisions import current_observations, merge_versions, version_table
 from statcube.operators.slicing import slice_by_key
 from statcube.plans.approvals import NEW_VINTAGE, OLD_VINTAGE
@@ -280,7 +279,7 @@ def unknown_codes_report(spark: SparkSession, base_dir: str) -> DataFrame:
                             [*APPROVAL_DIMENSIONS, "freq"])
     act = _dimension_codes(tables.activity_obs(spark, base_dir), "activity_obs",
                            [*ACTIVITY_DIMENSIONS, "freq"])
-    known = broadcast_if_bounded(tables.code_lists(spark, base_dir).select("dimension", "code").distinct())
+    known = tables.code_lists(spark, base_dir).select("dimension", "code").distinct()
     used = appr.unionByName(act)
     return (used.join(known, ["dimension", "code"], "left_anti")
             .select("source", "dimension", "code", "n_rows"))

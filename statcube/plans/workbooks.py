@@ -23,7 +23,6 @@ from statcube.functions.numbers import parse_integer
 from statcube.functions.periods import (monthly_release_quarter, monthly_release_tag,
                                         quarter_of_date, quarterly_release_quarter,
                                         quarterly_release_tag, serial_to_date)
-from statcube.operators.joins import broadcast_if_bounded
 from statcube.operators.sheets import (FIRST_DATA_ROW, PREAMBLE_ROWS, data_cells, data_rows, headers,
                                        non_numeric, series_grid, sheet_cells, with_values)
 from statcube.operators.windows import trailing_window
@@ -162,7 +161,7 @@ def workbook_quarterly(cells: DataFrame, downloads: DataFrame, spec: WorkbookSpe
     its trailing sums use only its own rows. The result keeps ``path`` and
     ``as_of``. Two values for one series-quarter of a download fail the job.
     """
-    picked = broadcast_if_bounded(downloads.select("path", "as_of"))
+    picked = downloads.select("path", "as_of")
     sheet = sheet_cells(cells.join(picked.select("path"), "path", "left_semi"))
     heads = _header_fields(headers(sheet), spec).join(picked, "path", "inner")
     values = data_cells(sheet)
@@ -170,7 +169,7 @@ def workbook_quarterly(cells: DataFrame, downloads: DataFrame, spec: WorkbookSpe
 
     series = ["path", *spec.series]
     w = trailing_window(series, ["date"], 4)
-    repeated = F.lag("date").over(Window.partitionBy(*series).orderBy("date")) == F.col("date")
+    repeated = F.lag("quarter").over(Window.partitionBy(*series).orderBy("date")) == F.col("quarter")
     checked = grid.withColumn("_v", F.when(repeated, F.raise_error(
         F.lit(f"two values for one series-quarter in {spec.workbook}")).cast("double")).otherwise(F.col("value")))
     summed = checked.withColumn(
@@ -265,7 +264,7 @@ def quarterly_workbook_csv_exports(spark: SparkSession, base_dir: str,
 
 def _ok_sheet(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     runs = ok_runs(tables.download_runs(spark, base_dir)).select("run_id", "workbook", "as_of", "path")
-    runs = broadcast_if_bounded(runs)
+    runs = runs
     cells = tables.workbook_cells(spark, base_dir).join(runs.select("path"), "path", "left_semi")
     return sheet_cells(cells), runs
 
@@ -285,7 +284,7 @@ def workbook_long_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def long_series_table(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """Long series rows of the cells of successful downloads (see :func:`workbook_long_series`)."""
-    runs = broadcast_if_bounded(ok_runs(runs).select("run_id", "workbook", "as_of", "path"))
+    runs = ok_runs(runs).select("run_id", "workbook", "as_of", "path")
     sheet = sheet_cells(cells.join(runs.select("path"), "path", "left_semi"))
     fields = _trailing_nonempty(F.transform(F.split("header", ";"), lambda p: strip_edges(p)))
     heads = headers(sheet).join(runs, "path", "inner").withColumn("fields", fields)
@@ -409,7 +408,7 @@ def duplicate_workbook_downloads(spark: SparkSession, base_dir: str) -> DataFram
     the smallest run id.
     """
     runs = ok_runs(tables.download_runs(spark, base_dir)).select("run_id", "workbook", "path")
-    runs = broadcast_if_bounded(runs)
+    runs = runs
     cells = (tables.workbook_cells(spark, base_dir).join(runs.select("path"), "path", "left_semi")
              .select("path", "sheet", "row", "col", "cell").distinct())
     h1 = F.xxhash64("sheet", "row", "col", F.coalesce("cell", F.lit("\u0000"))).cast("decimal(38,0)")
@@ -420,7 +419,7 @@ def duplicate_workbook_downloads(spark: SparkSession, base_dir: str) -> DataFram
     group = ["workbook", "_n", "_h1", "_h2"]
     groups = per_run.groupBy(*group).agg(F.min_by("path", "run_id").alias("canonical_path"),
                                          F.count(F.lit(1)).alias("n_copies"))
-    joined = per_run.alias("r").join(broadcast_if_bounded(groups).alias("g"),
+    joined = per_run.alias("r").join(groups.alias("g"),
                                      [F.col(f"r.{g}").eqNullSafe(F.col(f"g.{g}")) for g in group])
     return joined.select(F.col("r.path").alias("path"), F.col("r.workbook").alias("workbook"),
                          F.col("r.run_id").alias("run_id"), "canonical_path", "n_copies")

@@ -1,13 +1,14 @@
 """Streams and incremental batches end equal to the batch jobs, whatever the
 arrival order, batch split or restarts."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 import support
-from statcube.plans import observations
+from statcube.plans import approvals, observations
 from statcube.sources.schemas import APPROVAL_KEY, APPROVAL_OBS
 from statcube.streaming import upserts
 from statcube.streaming.epochs import EpochLog
@@ -28,7 +29,7 @@ def landing(spark, tmp_path_factory):
     flat = folder / "flat"
     flat.mkdir()
     for i, src in enumerate(sorted(folder.glob("arrival*/*.parquet"))):
-        (flat / f"obs_{3 - i}.parquet").write_bytes(src.read_bytes())
+        (flat / f"approval_obs_{3 - i}.parquet").write_bytes(src.read_bytes())
     return base, str(flat)
 
 
@@ -36,16 +37,16 @@ def test_stream_upsert_any_split_equals_batch(spark, landing, tmp_path):
     base, flat = landing
     expected = observations.current_approval_observations(spark, base, out_root=str(tmp_path))
     for per_trigger in (1, 3):
-        got = upserts._upsert(spark, f"split-{per_trigger}", flat, "", APPROVAL_OBS, APPROVAL_KEY,
+        got = upserts._upsert(spark, f"split-{per_trigger}", flat, "approval_obs", APPROVAL_OBS, APPROVAL_KEY,
                               ["obs_status"], observations.current_approval_table, str(tmp_path), per_trigger)
         assert rows(got) == rows(expected)
 
 
 def test_stream_restart_does_not_double_count(spark, landing, tmp_path):
     base, flat = landing
-    first = upserts._upsert(spark, "restart", flat, "", APPROVAL_OBS, APPROVAL_KEY, ["obs_status"],
+    first = upserts._upsert(spark, "restart", flat, "approval_obs", APPROVAL_OBS, APPROVAL_KEY, ["obs_status"],
                             observations.current_approval_table, str(tmp_path), 2)
-    again = upserts._upsert(spark, "restart", flat, "", APPROVAL_OBS, APPROVAL_KEY, ["obs_status"],
+    again = upserts._upsert(spark, "restart", flat, "approval_obs", APPROVAL_OBS, APPROVAL_KEY, ["obs_status"],
                             observations.current_approval_table, str(tmp_path), 2)
     assert rows(first) == rows(again)
 
@@ -53,11 +54,52 @@ def test_stream_restart_does_not_double_count(spark, landing, tmp_path):
 def test_incremental_refresh_any_batch_size_and_restart(spark, tmp_path):
     base = os.path.join(support.data_root(), "sf0.001")
     expected = rows(observations.current_approval_observations(spark, base, out_root=str(tmp_path)))
-    for size in (7, 1000):
+    for size in (60, 5000):
         root = str(tmp_path / f"size{size}")
-        assert rows(upserts.incremental_approvals_refresh(spark, base, root, batch_messages=size)) == expected
+        assert rows(upserts.incremental_approvals_refresh(spark, base, root, batch_arrivals=size)) == expected
         # A second run resumes from the record and applies nothing twice.
-        assert rows(upserts.incremental_approvals_refresh(spark, base, root, batch_messages=size)) == expected
+        assert rows(upserts.incremental_approvals_refresh(spark, base, root, batch_arrivals=size)) == expected
+
+
+def landed(message, value, landed_at, building_type="100", region="AUS", period="2024-01"):
+    """An approvals row made up for the test."""
+    at = dt.datetime.fromisoformat(landed_at)
+    return dict(message_id=message, dataflow="BA_SA2", measure="1", sector="9", work_type="TOT", building_type=building_type,
+                region_type="AUS", region=region, freq="M", time_period=period, obs_value=value, obs_status=None,
+                obs_comment=None, prepared_at=dt.datetime(2024, 3, 1), landed_at=at)
+
+
+def write(spark, rows, path):
+    spark.createDataFrame([tuple(r[f.name] for f in APPROVAL_OBS) for r in rows], APPROVAL_OBS).coalesce(1).write.parquet(path)
+
+
+def test_late_rows_of_an_applied_message_are_counted(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    write(spark, [landed(1, 5.0, "2024-03-02")], f"{folder}/approval_obs.parquet")
+    first = upserts.incremental_approvals_refresh(spark, folder, str(tmp_path)).collect()
+    assert [(r.obs_value, r.n_rows) for r in first] == [(5.0, 1)]
+    # The same message again, landing earlier, in another file.
+    write(spark, [landed(1, 5.0, "2024-03-01"), landed(1, 7.0, "2024-03-01", period="2024-02")], f"{folder}/approval_obs_2.parquet")
+    again = upserts.incremental_approvals_refresh(spark, folder, str(tmp_path)).collect()
+    assert sorted((r.time_period, r.obs_value, r.n_rows) for r in again) == [("2024-01", 5.0, 2), ("2024-02", 7.0, 1)]
+
+
+def test_streams_see_files_that_land_later(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    write(spark, [landed(1, 5.0, "2024-03-02")], f"{folder}/approval_obs.parquet")
+    assert upserts.stream_approval_upsert(spark, folder, str(tmp_path)).count() == 1
+    write(spark, [landed(2, 6.0, "2024-03-03", region="1")], f"{folder}/approval_obs_2.parquet")
+    got = upserts.stream_approval_upsert(spark, folder, str(tmp_path)).collect()
+    assert sorted((r.region, r.obs_value, r.n_rows) for r in got) == [("1", 6.0, 1), ("AUS", 5.0, 1)]
+
+
+def test_wide_periods_keep_every_building_type(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    write(spark, [landed(1, 5.0, "2024-03-02"), landed(1, 6.0, "2024-03-02", "TOT", period="2024-02")],
+          f"{folder}/approval_obs.parquet")
+    got = approvals.approvals_wide_periods(spark, folder).collect()
+    assert {r.building_type: r["values"] for r in got} == {
+        "100": {"2024-01": 5.0, "2024-02": None}, "TOT": {"2024-01": None, "2024-02": 6.0}}
 
 
 def test_epoch_log_skips_committed_epochs(spark, tmp_path):
