@@ -54,14 +54,28 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._convert = convert
         self._cuts = cuts_at_spaces(definition)
+        plain, *spaced = (self._tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", " a", "\na"))
+        self._drops_spaces = all(ids == plain for ids in spaced)
         self._known: dict[str, object] = {}
 
+    def _pieces(self, text: str) -> list[str]:
+        if not self._cuts:
+            return [text]
+        words = text.split()
+        # Most texts have single spaces and line feeds only, which need no pattern.
+        if " ".join(words) == text.replace("\n", " "):
+            if self._drops_spaces:
+                return words
+            if "\0" not in text:
+                return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return PIECES.findall(text)
+
     def _encode(self, pieces: list[str]) -> dict[str, object]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return {piece: self._convert(one.ids) for piece, one in zip(pieces, found)}
 
     def _chunk(self, texts: list[str]) -> Iterator[Iterable[object]]:
-        cut = [PIECES.findall(text) if self._cuts else [text] for text in texts]
+        cut = [self._pieces(text) for text in texts]
         missing = list(set().union(*cut).difference(self._known))
         if self._cuts and len(self._known) + len(missing) <= REMEMBERED:
             self._known.update(self._encode(missing))
