@@ -24,7 +24,7 @@ def test_every_job_runs_on_the_odd_tables(spark):
     base = os.path.join(support.data_root(), "odd")
     for name in ["approx_distinct_series", "approvals_csv_export", "activity_csv_export",
                  "quarterly_workbook_csv_exports"]:
-        assert JOBS[name](spark, base).count() >= 0
+        assert JOBS[name](spark, base).count() > 0, name
 
 
 def test_approx_distinct_series_within_three_percent(spark):
