@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statcube.functions.periods import month_end, month_index
@@ -93,10 +93,14 @@ def joined_vintage_cells(obs: DataFrame, series_keys: Sequence[str]) -> DataFram
     return cur.groupBy(*series_keys, F.col("time_period").alias("month")).agg(*aggs)
 
 
-def year_end_table(obs: DataFrame, series_keys: Sequence[str]) -> DataFrame:
-    """Series x month grid of the three measures with 12-month trailing sums."""
+def year_end_table(obs: DataFrame, series_keys: Sequence[str], months: DataFrame | None = None) -> DataFrame:
+    """Series x month grid of the three measures with 12-month trailing sums.
+
+    The grid has the months of ``months``, by default those of ``obs``.
+    """
     cells = joined_vintage_cells(obs, series_keys)
-    grid = densify(cells, series_keys, "month", obs.select(F.col("time_period").alias("month")))
+    months = obs if months is None else months
+    grid = densify(cells, series_keys, "month", months.select(F.col("time_period").alias("month")))
     return trailing_sum(grid, series_keys, ["month"], YEAR_END_MEASURES, 12)
 
 
@@ -168,6 +172,59 @@ def small_area_year_end(spark: SparkSession, base_dir: str, out_root: str | None
     return save_result(spark, final, out, partition_by=["state_digit"]).select(*columns)
 
 
+def small_area_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which small areas of a state approve the most dwellings over twelve months, and their growth in a year.
+
+    All work, sectors and building types together; one row per region and month
+    with a full 12-month sum. Sums equal to three decimals share a rank.
+    """
+    sa2 = tables.approval_obs(spark, base_dir).filter(F.col("region_type") == "SA2")
+    totals = sa2.filter((F.col("work_type") == "TOT") & (F.col("sector") == "9") & (F.col("building_type") == "TOT"))
+    table = year_end_table(totals, ["region_type", *SMALL_AREA_SERIES], months=sa2)
+    summed = table.filter(F.col("year_end_dwelling_units").isNotNull()).select(
+        "region", "month", F.substring("region", 1, 1).alias("state"), "year_end_dwelling_units")
+    year_before = Window.partitionBy("region").orderBy(month_index("month")).rangeBetween(-12, -12)
+    year_ago = F.when(month_index("month").isNotNull(), F.max("year_end_dwelling_units").over(year_before))
+    largest_first = Window.partitionBy("state", "month").orderBy(F.round("year_end_dwelling_units", 3).desc())
+    ranked = summed.withColumns({"year_ago": year_ago, "rank_in_state": F.rank().over(largest_first)})
+    decoded = decode_dimensions(ranked, resolve_codelists(tables.code_lists(spark, base_dir)), {"region": "region_label"})
+    growth = F.when(F.col("year_ago") != 0, (F.col("year_end_dwelling_units") - F.col("year_ago")) / F.col("year_ago"))
+    return decoded.select("region", "month", "state", "region_label", "year_end_dwelling_units", "year_ago",
+                          growth.alias("growth"), "rank_in_state")
+
+
+# Instants between which changes are reported: the offset makes them independent of the session time zone.
+CHANGES_SINCE, CHANGES_UNTIL = "2026-09-30T00:00:00Z", "2026-10-31T00:00:00Z"
+
+# Two values differ if they lie apart by more than this share of the larger one.
+SAME_WITHIN = 1e-9
+
+
+def approvals_release_changes(spark: SparkSession, base_dir: str, earlier: str = CHANGES_SINCE,
+                              later: str = CHANGES_UNTIL) -> DataFrame:
+    """Published monthly approvals figures that changed between two moments, with their old and new values.
+
+    Each moment's table is built from the rows landed by then. A revised month also
+    changes the 12-month sums of later months, which are listed too.
+    """
+    obs = national_slice(tables.approval_obs(spark, base_dir))
+    figures = ["dwelling_units", "jobs_value", *YEAR_END_MEASURES.values()]
+
+    def known(moment: str, prefix: str) -> DataFrame:
+        table = year_end_table(obs.filter(F.col("landed_at") <= F.lit(moment).cast("timestamp")), NATIONAL_SERIES)
+        return table.select(*NATIONAL_KEY, *[F.col(c).alias(f"{prefix}_{c}") for c in figures])
+
+    new, old = known(later, "new"), known(earlier, "old").withColumn("before", F.lit(True))
+    changed = F.lit(False)
+    for name in figures:
+        a, b = F.col(f"old_{name}"), F.col(f"new_{name}")
+        changed = changed | F.coalesce(F.abs(a - b) > SAME_WITHIN * F.greatest(F.abs(a), F.abs(b)), a.isNull() != b.isNull())
+    return (new.join(old, NATIONAL_KEY, "left").filter(changed)
+            .select("region", "region_type", "work_type", "sector", "building_type", "month",
+                    F.when(F.col("before"), "revised").otherwise("new").alias("change"),
+                    *[f"{prefix}_{c}" for c in figures for prefix in ("old", "new")]))
+
+
 def approvals_year_end_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twelve-month sums within each vintage, for every series: no sum spans
     the seam between the dataflows, so each vintage's first 11 months are null."""
@@ -195,15 +252,14 @@ SERIES = list(APPROVAL_DIMENSIONS)
 
 
 def current_by_series_month(obs: DataFrame) -> DataFrame:
-    """Current value per series and month, vintages together.
+    """Current value per series and month, both vintages as one history.
 
-    Where both vintages hold the series-month, the later release wins by the
-    same order as revision selection.
+    A series-month present in both vintages fails the job.
     """
     cur = current_observations(obs.select(*_OBS_COLUMNS), APPROVAL_KEY)
-    best = F.max(F.struct("prepared_at", "landed_at", "message_id", "obs_value"))
+    overlap = F.raise_error(F.lit("a series-month is present in both vintages")).cast("double")
     return (cur.repartition(*SERIES).groupBy(*SERIES, F.col("time_period").alias("month"))
-            .agg(best.alias("_b")).select(*SERIES, "month", F.col("_b.obs_value").alias("obs_value")))
+            .agg(F.when(F.count("*") > 1, overlap).otherwise(F.max("obs_value")).alias("obs_value")))
 
 
 def densified_approvals(spark: SparkSession, base_dir: str) -> DataFrame:

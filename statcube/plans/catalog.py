@@ -16,6 +16,8 @@ JOBS: dict[str, Job] = {
     "approvals_monthly": approvals.approvals_monthly,
     "approvals_csv_export": approvals.approvals_csv_export,
     "approvals_range_year_end": approvals.approvals_range_year_end,
+    "small_area_growth": approvals.small_area_growth,
+    "approvals_release_changes": approvals.approvals_release_changes,
     "approvals_year_end_by_vintage": approvals.approvals_year_end_by_vintage,
     "approvals_measure_table": approvals.approvals_measure_table,
     "densified_approvals": approvals.densified_approvals,
@@ -53,6 +55,7 @@ JOBS: dict[str, Job] = {
     # code lists
     "resolved_code_lists": codes.resolved_code_lists,
     "code_list_conflicts": codes.code_list_conflicts,
+    "code_list_label_history": codes.code_list_label_history,
     "shared_code_labels": codes.shared_code_labels,
     "building_type_members": codes.building_type_members,
     # small areas, shards and request logs
@@ -64,6 +67,7 @@ JOBS: dict[str, Job] = {
     "shard_request_manifest": small_area.shard_request_manifest,
     "series_request_keys": small_area.series_request_keys,
     "message_request_parts": small_area.message_request_parts,
+    "shard_refetch_manifest": small_area.shard_refetch_manifest,
     "late_landed_messages": small_area.late_landed_messages,
     # workbooks
     "latest_workbook_download": workbooks.latest_workbook_download,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statcube.operators.codelists import dimension_members, resolve_codelists
@@ -42,3 +42,21 @@ def shared_code_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def building_type_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Building-type members in code-list order, for downstream joins and menus."""
     return dimension_members(tables.code_lists(spark, base_dir), "BUILDING_TYPE")
+
+
+def code_list_label_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every label that a code has carried, in definition order.
+
+    One row per unbroken run of definitions with the same label. The label holds from
+    ``from_ordinal`` until ``until_ordinal``, where another label replaces it (null: still valid).
+    """
+    pair = ["dimension", "code"]
+    defined = Window.partitionBy(*pair).orderBy("ordinal")
+    starts = (F.row_number().over(defined) == 1) | ~F.col("label").eqNullSafe(F.lag("label").over(defined))
+    rows = (tables.code_lists(spark, base_dir).filter(F.col("dimension").isNotNull() & F.col("code").isNotNull())
+            .withColumn("starts", starts.cast("int"))
+            .withColumn("position", F.sum("starts").over(defined.rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+    runs = rows.groupBy(*pair, "position").agg(F.first("label").alias("label"), F.min("ordinal").alias("from_ordinal"),
+                                               F.count("*").alias("n_definitions"))
+    following = F.lead("from_ordinal").over(Window.partitionBy(*pair).orderBy("position"))
+    return runs.select(*pair, "position", "label", "from_ordinal", following.alias("until_ordinal"), "n_definitions")

@@ -9,5 +9,5 @@ q AS (SELECT run_id, workbook, as_of, http_status, path,
       FROM j)
 SELECT run_id, workbook, as_of, expected_quarter, actual_quarter,
        CASE WHEN http_status IS NULL OR http_status <> 200 OR path IS NULL THEN 'failed'
-            WHEN actual_quarter < expected_quarter THEN 'stale' ELSE 'ok' END AS status
+            WHEN actual_quarter >= expected_quarter THEN 'ok' ELSE 'stale' END AS status
 FROM q

@@ -11,4 +11,4 @@ j AS (SELECT o.workbook, h.series, r.quarter, v.value, v.path, o.as_of, o.run_id
       FROM v JOIN h USING (path, col) JOIN r USING (path, row) JOIN ok o USING (path))
 SELECT workbook, series, quarter, count(DISTINCT path) AS n_downloads, count(DISTINCT value) AS n_values,
        arg_min(value, (as_of, run_id, value)) AS first_value, arg_max(value, (as_of, run_id, value)) AS last_value
-FROM j WHERE quarter IS NOT NULL GROUP BY ALL
+FROM j WHERE quarter IS NOT NULL AND series <> '' GROUP BY ALL

@@ -264,7 +264,6 @@ def quarterly_workbook_csv_exports(spark: SparkSession, base_dir: str,
 
 def _ok_sheet(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     runs = ok_runs(tables.download_runs(spark, base_dir)).select("run_id", "workbook", "as_of", "path")
-    runs = runs
     cells = tables.workbook_cells(spark, base_dir).join(runs.select("path"), "path", "left_semi")
     return sheet_cells(cells), runs
 
@@ -341,8 +340,8 @@ def non_numeric_cells_quarantine(spark: SparkSession, base_dir: str) -> DataFram
 def workbook_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each workbook series value changes across successive downloads."""
     sheet, runs = _ok_sheet(spark, base_dir)
-    heads = headers(sheet).select("path", "col", clean_label("header").alias("series"))
-    # A data row without a day serial has no quarter and cannot be tracked.
+    # A column without header text is no series, and a row without a day serial has no quarter.
+    heads = headers(sheet).select("path", "col", clean_label("header").alias("series")).filter("series != ''")
     rows = data_rows(sheet).filter(F.col("quarter").isNotNull()).select("path", "row", "quarter")
     values = data_cells(sheet).filter(F.col("numeric"))
     joined = (values.join(heads, ["path", "col"], "inner").join(rows, ["path", "row"], "inner")
@@ -381,7 +380,7 @@ def download_release_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stale_workbook_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether each download holds the release its run asked for."""
+    """Whether each download holds the release its run asked for. One without any quarter is stale."""
     runs = tables.download_runs(spark, base_dir)
     cells = tables.workbook_cells(spark, base_dir)
     dates = cells.filter((F.col("sheet") == "Data1") & (F.col("col") == 1) & (F.col("row") >= FIRST_DATA_ROW))
@@ -394,7 +393,7 @@ def stale_workbook_check(spark: SparkSession, base_dir: str) -> DataFrame:
                         actual.alias("actual_quarter"), "http_status", "path")
     failed = F.coalesce(F.col("http_status") != 200, F.lit(True)) | F.col("path").isNull()
     status = (F.when(failed, "failed")
-              .when(F.col("actual_quarter") < F.col("expected_quarter"), "stale").otherwise("ok"))
+              .when(F.col("actual_quarter") >= F.col("expected_quarter"), "ok").otherwise("stale"))
     return out.select("run_id", "workbook", "as_of", "expected_quarter", "actual_quarter",
                       status.alias("status"))
 

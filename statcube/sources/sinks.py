@@ -10,21 +10,12 @@ sort is given.
 
 from __future__ import annotations
 
-import sys
-
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Code of this module runs inside tasks; ship it with them rather than
-# relying on the package being installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -36,21 +27,39 @@ CSV_OPTIONS = {
 }
 
 
-@F.pandas_udf(T.StringType())
-def shortest_decimal(values: pd.Series) -> pd.Series:
-    """Shortest round-trip plain decimal text of each double (``12.0``, ``0.0000005``)."""
-    out = [None if (v is None or (isinstance(v, float) and np.isnan(v)))
-           else np.format_float_positional(v, unique=True, trim="0") for v in values.tolist()]
-    return pd.Series(out, dtype=object)
+def scientific(value: Column) -> Column:
+    """A double with the fewest of 15, 16 or 17 digits that read back to it (``1.20000000000000e+01``)."""
+    texts = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
+    # Of 16 digits, the number rounded down can read back where the rounded one does not.
+    texts.insert(2, F.regexp_replace(texts[2], ".e", "e"))
+    found = F.coalesce(*[F.when(t.try_cast("double") == value, t) for t in texts], texts[-1])
+    return F.when(value.isNotNull() & ~F.isnan(value), found)
+
+
+def plain_decimal(text: Column) -> Column:
+    """Scientific text as a plain decimal without superfluous zeros (``12.0``, ``0.0000005``)."""
+    parts = F.split(text, "e")
+    exponent = parts[1].cast("int")
+    digits = F.regexp_replace(F.translate(parts[0], "-.", ""), "(?<=.)0+$", "")
+    whole = F.when(exponent < 0, "0").otherwise(F.rpad(digits, exponent + 1, F.lit("0")))
+    fraction = F.when(exponent < 0, F.concat(F.repeat(F.lit("0"), -exponent - 1), digits)).otherwise(
+        F.substr(digits, exponent + 2))
+    sign = F.when(F.startswith(text, F.lit("-")), "-").otherwise("")
+    # Infinity has no digits and stays as it is.
+    return F.when(F.size(parts) < 2, text).otherwise(
+        F.concat(sign, whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction)))
 
 
 def as_csv_text(df: DataFrame) -> DataFrame:
     """Render every column as CSV text by the package's rules."""
+    numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    fields = df.schema.fields
+    df = df.withColumns({name: scientific(F.col(f"`{name}`").cast("double")) for name in numbers})
     cols: list[Column] = []
-    for field in df.schema.fields:
+    for field in fields:
         c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(shortest_decimal(c.cast("double")).alias(field.name))
+        if field.name in numbers:
+            cols.append(plain_decimal(c).alias(field.name))
         elif isinstance(field.dataType, T.DateType):
             cols.append(F.date_format(c, "yyyy-MM-dd").alias(field.name))
         elif isinstance(field.dataType, T.StringType):

@@ -122,13 +122,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_national_plan_pushes_the_slice_and_decodes_by_map(spark):
+def test_national_plan_pushes_the_slice_and_joins_small_code_lists(spark):
     base = small()
     table = approvals.approvals_monthly_table(spark.read.parquet(f"{base}/approval_obs.parquet"),
                                               spark.read.parquet(f"{base}/code_lists.parquet"))
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "In(building_type" in plan and "In(region_type" in plan
-    # Code lists reach the tasks as one label map from a scalar subquery, not as joins.
+    # The month list is a scalar subquery, and small code lists are sent to the rows.
     assert "Subquery" in plan and "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
