@@ -1,6 +1,11 @@
 """URL filtering by host rules and by path templates learnt from labelled pages.
 
-Rules decide first; the longest that fits a URL wins. The rest is judged by template.
+Rules decide first; the longest that fits a URL wins. Hosts with an unwanted word in their
+name are blocked next. The rest is judged by template.
+
+Pages are labelled by what they say: a page whose article is the text of a labelled
+document has that document's label.
+
 Each host has a tree of path segments. A segment value keeps a branch of its own if it
 covers enough of the host's URLs; rarer values (ids, dates, titles) become a wildcard.
 Branches whose labels do not differ more from their host's than chance allows are merged
@@ -24,7 +29,7 @@ from statcube.llm.corpus import read, stored
 # (verdict, rule): the rule is a host, which stands for its subdomains too, and the start of a path.
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
-# Words of host names that mark a labelled page as unwanted; pages of other hosts are labelled good.
+# Hosts with one of these words in their name are blocked, whatever their pages say.
 UNWANTED = ("casino", "bets", "pills", "adult", "porn", "spam", "ads")
 
 # Levels of the tree; further segments count as one more wildcard.
@@ -41,6 +46,10 @@ DISTINCT = 3.0
 PRIOR_PAGES = 5.0
 MIN_PURITY = 0.5
 
+# Character references that HTML needs in text; ``&amp;`` comes last, so that no reference is decoded twice.
+REFERENCES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;|&#34;", '"'), ("&apos;|&#0?39;|&#x27;", "'"), ("&nbsp;|&#160;", " "),
+              ("&amp;", "&")]
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,24 +70,50 @@ def rule_of(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Col
     return F.coalesce(*found) if found else F.lit(None).cast("struct<verdict:string,rule:string>")
 
 
-def label_of(host: Column, unwanted: Sequence[str] = UNWANTED) -> Column:
-    """1 for a good page, 0 for one whose host name has an unwanted word, null without a host."""
-    return F.when(host != "", (~F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, unwanted)))).cast("int"))
+def is_unwanted(host: Column, unwanted: Sequence[str] = UNWANTED) -> Column:
+    """Whether the host name has an unwanted word."""
+    return F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, unwanted)))
+
+
+def article_text(html: Column) -> Column:
+    """The text of the page's article without its heading and tags; empty without an article."""
+    article = F.regexp_extract(html, r"(?is)<article\b[^>]*>(.*?)</article>", 1)
+    text = F.regexp_replace(article, r"(?is)^\s*<h1\b[^>]*>.*?</h1>|<[^>]*>", "")
+    for reference, character in REFERENCES:
+        text = F.regexp_replace(text, reference, character)
+    return text
+
+
+def text_key(text: Column) -> Column:
+    """Equal for texts that differ in white space alone; null for those without other characters."""
+    return F.md5(F.nullif(F.regexp_replace(text, r"[\s\p{Z}\x1c-\x1f\x85]+", ""), F.lit("")))
+
+
+def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``label`` of every page: 1 good, 0 bad, null if no labelled document has its text.
+
+    A document is bad if its ``quality`` is 0 or it is ``toxic``. Of several with one text, a bad one counts.
+    """
+    label = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 0).when(F.col("quality") == 1, 1)
+    known = (docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
+             .join(labels.select("doc_id", label.alias("label")), "doc_id")
+             .groupBy("text_key").agg(F.min("label").alias("label")))
+    return (pages.select("page_id", "url", text_key(article_text(F.col("html"))).alias("text_key"))
+            .join(known, "text_key", "left").select("page_id", "url", "label"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, label: Column | None = None,
                id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``template``, ``purity``, ``verdict``.
 
-    ``label`` is a column of ``pages`` (1 good, 0 bad, null unlabelled), by default
-    judged from ``host``. A null URL has an empty host and path and forms a template of its own.
-    Nothing labelled at all counts as pure, so rules alone decide then.
+    ``label`` is a column of ``pages`` (1 good, 0 bad, null unlabelled). A null URL has an empty host and path and forms a template of its own.
+    Nothing labelled at all counts as pure, so rules and host names alone decide then.
     """
     host, path = host_and_path(F.col(url_column))
-    urls = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"),
-                        *([] if label is None else [label.cast("int").alias("label")]))
-    if label is None:
-        urls = urls.withColumn("label", label_of(F.col("host")))
+    label = (F.lit(None) if label is None else label).cast("int")
+    # Stored, since what the label is computed from can be far larger than the URLs.
+    urls = stored(pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"), label.alias("label")),
+                  "url_filter")
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     urls = urls.withColumn("segments", F.slice(segments, 1, DEPTH)).withColumn("deeper", F.size(segments) > DEPTH)
 
@@ -91,7 +126,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, label
 
     purity = stored(_purity(placed), "url_filter")
     judged = placed.join(purity, ["host", "template"], "left").withColumn("by_rule", rule_of(F.col("host"), F.col("path"), rules))
-    method = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
+    method = F.when(is_unwanted(F.col("host")) | (F.col("purity") < MIN_PURITY), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("by_rule.rule").alias("rule"), "template", "purity",
                          F.coalesce("by_rule.verdict", method).alias("verdict"))
 
@@ -123,4 +158,5 @@ def _purity(placed: DataFrame) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
-    return judge_urls(read(spark, folder, "pages").select("page_id", "url"))
+    pages = labelled_pages(*(read(spark, folder, name) for name in ("pages", "documents", "labels")))
+    return judge_urls(pages, label=F.col("label"))

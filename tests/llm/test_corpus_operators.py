@@ -226,3 +226,28 @@ def test_url_rules_and_templates(spark):
     assert {(r.template, r.verdict) for r in judged.select("template", "verdict").distinct().collect()} == {
         ("h.example/good/*", "allow"), ("h.example/bad/*", "block")}
     assert url_filter.judge_urls(pages.filter("false")).count() == 0
+
+
+def test_pages_have_the_label_of_the_document_they_show(spark):
+    # Pages and documents made up for the test.
+    docs = spark.createDataFrame([(1, "Fish & chips\n\nare <good>"), (2, "Buy now!"), (3, "Buy  now!"), (4, ""), (5, "Rude"), (6, "New")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 0, 0), (4, 0, 0), (5, 1, 1), (6, None, 0)], "doc_id long, quality int, toxic int")
+    articles = ["<h1>Fish</h1><p><b>Fish &amp; chips<br><p>are &lt;good&gt;</p>", "<p>Buy\u00a0now!</p>", "", "<p>Rude</p>", "<p>New</p>", "Other"]
+    pages = [(i, f"http://h.example/{i}", f"<nav>Menu</nav><article>{a}</article>") for i, a in enumerate(articles)]
+    pages = spark.createDataFrame([*pages, (6, None, None)], "page_id long, url string, html string")
+    got = {r.page_id: r.label for r in url_filter.labelled_pages(pages, docs, labels).collect()}
+    assert got == {0: 1, 1: 0, 2: None, 3: 0, 4: None, 5: None, 6: None}
+
+
+def test_bad_paths_of_good_hosts_and_single_pages_of_unwanted_hosts_are_blocked(spark, tmp_path):
+    # Pages and documents made up for the test.
+    texts = [(i, f"{'Junk' if i % 4 == 0 else 'Prose'} number {i}", int(i % 4 > 0), 0) for i in range(200)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int, toxic int")
+    rows.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    rows.select("doc_id", "quality", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    pages = [(i, f"http://h.example/{'news' if good else 'offers'}/{i}", f"<article><h1>{i}</h1><p>{t}</p></article>") for i, t, good, _ in texts]
+    pages.append((200, "http://best-casino.example/1", "<article>Welcome</article>"))
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {**{i: "allow" if good else "block" for i, _, good, _ in texts}, 200: "block"}
