@@ -6,10 +6,9 @@ name are blocked next. The rest is judged by template.
 Pages are labelled by what they say: a page whose article is the text of a labelled
 document has that document's label.
 
-Each host has a tree of path segments. A segment value keeps a branch of its own if it
-covers enough of the host's URLs; rarer values (ids, dates, titles) become a wildcard.
-Branches whose labels do not differ more from their host's than chance allows are merged
-into the wildcard too. A template is a path through what remains, such as
+Each host has a tree of path segments. A segment value keeps a branch of its own if enough
+URLs have it; rarer values (ids, dates, titles) become a wildcard. Branches whose labels do
+not differ more from their host's than chance allows are merged into the wildcard too. A template is a path through what remains, such as
 ``shop.example.org/en/*/reviews``.
 
 A template's purity is the share of good pages among its labelled ones, smoothed towards
@@ -32,11 +31,10 @@ RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 # Hosts with one of these words in their name are blocked, whatever their pages say.
 UNWANTED = ("casino", "bets", "pills", "adult", "porn", "spam", "ads")
 
-# Levels of the tree; further segments count as one more wildcard.
+# Wildcards at the end of a template that are told apart by level; those after this level and the last branch count as one.
 DEPTH = 4
 
-# A value has a branch if it covers this share of its host's URLs, and this many.
-BRANCH_SHARE = 0.01
+# A value has a branch if it covers this many of its host's URLs.
 BRANCH_ROWS = 20
 
 # Standard errors between a branch and its host that chance explains.
@@ -114,35 +112,39 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, label
     # Stored, since what the label is computed from can be far larger than the URLs.
     urls = stored(pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"), label.alias("label")),
                   "url_filter")
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    urls = urls.withColumn("segments", F.slice(segments, 1, DEPTH)).withColumn("deeper", F.size(segments) > DEPTH)
-
-    branches = _branches(urls)
-    kept = F.coalesce("branches", F.array().cast("array<string>"))
-    steps = F.transform("segments", lambda s, i: F.when(
-        F.array_contains(kept, F.concat(i.cast("string"), F.lit("/"), s)), s).otherwise("*"))
-    template = F.concat("host", F.concat(F.lit("/"), F.array_join(steps, "/")), F.when(F.col("deeper"), "/*").otherwise(""))
-    placed = urls.join(branches, "host", "left").withColumn("template", template)
-
-    purity = stored(_purity(placed), "url_filter")
-    judged = placed.join(purity, ["host", "template"], "left").withColumn("by_rule", rule_of(F.col("host"), F.col("path"), rules))
+    placed = stored(_placed(urls), "url_filter")
+    judged = placed.join(_purity(placed), ["host", "template"], "left").withColumn("by_rule", rule_of(F.col("host"), F.col("path"), rules))
     method = F.when(is_unwanted(F.col("host")) | (F.col("purity") < MIN_PURITY), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("by_rule.rule").alias("rule"), "template", "purity",
                          F.coalesce("by_rule.verdict", method).alias("verdict"))
 
 
+def _segments() -> Column:
+    return F.filter(F.split("path", "/"), lambda s: s != "")
+
+
+def _placed(urls: DataFrame) -> DataFrame:
+    """``urls`` with their ``template``."""
+    levels = (urls.select("host", "path").distinct().select("host", "path", F.posexplode(_segments()).alias("level", "value"))
+              .join(_branches(urls), ["host", "level", "value"]).groupBy("host", "path").agg(F.collect_list("level").alias("kept")))
+    kept = F.coalesce("kept", F.array().cast("array<int>"))
+    steps = F.transform(_segments(), lambda s, i: F.when(F.array_contains(kept, i), s).otherwise("*"))
+    shown = F.greatest(F.array_max("kept") + 1, F.lit(DEPTH))
+    template = F.concat("host", F.lit("/"), F.array_join(F.slice(steps, F.lit(1), shown), "/"),
+                        F.when(F.size(steps) > shown, "/*").otherwise(""))
+    return urls.join(levels, ["host", "path"], "left").withColumn("template", template).drop("kept")
+
+
 def _branches(urls: DataFrame) -> DataFrame:
-    """For each host, the segments (``<level>/<value>``) that keep a branch: at most ``DEPTH / BRANCH_SHARE``."""
+    """The segments that keep a branch: ``host``, ``level``, ``value``."""
     labelled = [F.count("*").alias("n"), F.count("label").alias("n_labelled"), F.sum("label").alias("good")]
     hosts = urls.groupBy("host").agg(*labelled)
-    values = (urls.select("host", "label", F.posexplode("segments").alias("level", "value"))
-              .groupBy("host", "level", "value").agg(*labelled).filter(F.col("n") >= BRANCH_ROWS))
-    both = values.alias("v").join(hosts.alias("h"), "host")
+    values = (urls.select("host", "label", F.posexplode(_segments()).alias("level", "value"))
+              .groupBy("host", "level", "value").agg(*labelled).filter((F.col("n") >= BRANCH_ROWS) & (F.col("n_labelled") > 0)))
     mean = F.col("h.good") / F.col("h.n_labelled")
     error = F.sqrt(F.greatest(mean * (1 - mean), F.lit(0.01)) / F.col("v.n_labelled"))
     differs = F.abs(F.col("v.good") / F.col("v.n_labelled") - mean) > DISTINCT * error
-    return (both.filter((F.col("v.n") >= BRANCH_SHARE * F.col("h.n")) & (F.col("v.n_labelled") > 0) & differs)
-            .groupBy("host").agg(F.collect_set(F.concat(F.col("level").cast("string"), F.lit("/"), "value")).alias("branches")))
+    return values.alias("v").join(hosts.alias("h"), "host").filter(differs).select("host", "level", "value")
 
 
 def _purity(placed: DataFrame) -> DataFrame:

@@ -251,3 +251,12 @@ def test_bad_paths_of_good_hosts_and_single_pages_of_unwanted_hosts_are_blocked(
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     got = {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()}
     assert got == {**{i: "allow" if good else "block" for i, _, good, _ in texts}, 200: "block"}
+
+
+def test_small_and_deep_branches_of_a_large_host_are_seen(spark):
+    path = "case when id < 50 then 'bad/' when id < 100 then 'a/b/c/d/e/bad/' when id < 5000 then 'a/b/c/d/e/good/' else 'good/' end"
+    pages = spark.range(10_000).selectExpr("id as page_id", f"concat('http://h.example/', {path}, id) as url", "int(id >= 100) as fine")
+    judged = url_filter.judge_urls(pages, rules=[], label=F.col("fine"))
+    assert {(r.template, r.verdict, r["count"]) for r in judged.groupBy("template", "verdict").count().collect()} == {
+        ("h.example/bad/*", "block", 50), ("h.example/*/*/*/*/*/bad/*", "block", 50),
+        ("h.example/*/*/*/*/*/good/*", "allow", 4900), ("h.example/good/*", "allow", 5000)}
