@@ -260,3 +260,23 @@ def test_small_and_deep_branches_of_a_large_host_are_seen(spark):
     assert {(r.template, r.verdict, r["count"]) for r in judged.groupBy("template", "verdict").count().collect()} == {
         ("h.example/bad/*", "block", 50), ("h.example/*/*/*/*/*/bad/*", "block", 50),
         ("h.example/*/*/*/*/*/good/*", "allow", 4900), ("h.example/good/*", "allow", 5000)}
+
+
+def test_licences_in_other_wordings():
+    # Notices made up for the test.
+    notices = {
+        "Licensed under the MIT License": {"MIT"}, "Available under the terms of the MIT licence.": {"MIT"}, "This tool is MIT licensed": {"MIT"},
+        "The MIT License (MIT)\nSPDX-License-Identifier: MIT": {"MIT"}, "Released under the Apache License 2.0": {"Apache-2.0"},
+        "Dual-licensed under Apache-2.0 or the MIT license": {"Apache-2.0", "MIT"},
+        "This program is licensed under the GNU General Public License, version 3": {"GPL"}, "Distributed under the GPLv2.": {"GPL"},
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation": {"LGPL"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL"},
+        "ISC License\n\nCopyright (c) 2020": {"ISC"}, "Use is under a 3-clause BSD license": {"BSD"}, "Dedicated to all under CC0 1.0": {"CC0"},
+        "Text is available under the Creative Commons Attribution-ShareAlike License": {"CC-BY-SA"},
+        "Photos: CC BY-NC-SA 3.0": {"CC-BY-NC-SA"}, "This work is licensed under a Creative Commons Attribution 4.0 International License.": {"CC-BY"},
+        "She studied at MIT and has a driving license": set(), "The general public license fee rises": set()}
+    finder = licences.NoticeFinder(licences.TEMPLATES)
+    for before in (0, 3, 50):
+        texts = [" ".join([*words(before, before), notice, *words(1, 50)]) for notice in notices]
+        assert dict(zip(notices, map(set, finder.find(texts)))) == notices
