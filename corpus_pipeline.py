@@ -11,6 +11,7 @@ repeats part of one stage only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statcube.llm.corpus import read, stored
 from statcube.llm.decontamination import without_passages
@@ -29,9 +30,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id. Rows without an id stay."""
-    repeats = stored(similar_documents(docs).filter("doc_id != component_id").select("doc_id"), "repeats")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate rows, the one with the smallest id, or any if none has an id. Rows without words stay."""
+    # Ids can be missing or repeated, so each row gets a key, which storing makes final.
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "distinct/rows")
+    alike = stored(similar_documents(rows, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id"),
+                   "distinct/components")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = rows.select("row_key", "doc_id").join(alike, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    repeats = stored(alike.select("row_key").join(kept, "row_key", "left_anti"), "distinct/repeats")
+    return rows.join(repeats, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

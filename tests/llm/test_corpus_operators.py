@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from statcube.llm import (components, decontamination, licences, mixing, near_vectors, quality, sharding, shingle_join,
                           token_counts, token_files, tokenizing, url_filter)
 
@@ -280,3 +281,12 @@ def test_licences_in_other_wordings():
     for before in (0, 3, 50):
         texts = [" ".join([*words(before, before), notice, *words(1, 50)]) for notice in notices]
         assert dict(zip(notices, map(set, finder.find(texts)))) == notices
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    same, other = " ".join(words(1, 50)), " ".join(words(2, 50))
+    rows = [(5, same), (5, same), (None, same), (7, same), (7, other), (None, " ".join(words(3, 50))), (None, " ".join(words(3, 50))), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [rows[0], *rows[4:6], *rows[7:]]))
