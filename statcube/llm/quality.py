@@ -131,10 +131,9 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))
 
 
-def _sampled(rows: DataFrame, bound: int) -> DataFrame:
-    """About ``bound`` rows by a hash of the id, the same ones in every run."""
-    n = rows.count()
-    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, bound / max(n, 1))) + 1)
+def _drawn(keys: DataFrame, bound: int) -> Column:
+    """A condition on ``row_key`` that about ``bound`` of the distinct ``keys`` meet, the same ones in every run."""
+    return F.pmod("row_key", F.lit(1 << 50)) <= int((1 << 50) * min(1, bound / max(keys.count(), 1)))
 
 
 def _features_of(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -151,15 +150,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     """Fit on about ``sample`` labelled and as many unlabelled documents, none of them held out.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). Rows with a null label or id
-    are left out; of a repeated id, one label counts (the greater).
+    are left out; of a repeated id, one label counts (the greater). Of rows with equal id and text, one counts.
     """
     known = (labels.filter(~held_out() & F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
              .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality")))
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    texts = docs.select("doc_id", "text").filter(~held_out())
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).filter(~held_out())
+    keys = texts.select("doc_id", "row_key").distinct()
+    labelled = keys.join(known, "doc_id").select("row_key", "quality")
     # The sampled labels are bounded, so they go to the texts.
-    features, quality = _features_of(texts.join(F.broadcast(_sampled(known, sample)), "doc_id"))
-    unlabelled, _ = _features_of(_sampled(texts, sample).withColumn("quality", F.lit(0)))
+    chosen = texts.join(F.broadcast(labelled.filter(_drawn(labelled, sample))), "row_key")
+    features, quality = _features_of(chosen.dropDuplicates(["row_key"]))
+    others = texts.filter(_drawn(keys, sample)).dropDuplicates(["row_key"])
+    unlabelled, _ = _features_of(others.withColumn("quality", F.lit(0)))
     model = fit(features[quality == 1], unlabelled, 0.5 if prior is None else prior)
     return calibrated(model, features, quality == 1)
 

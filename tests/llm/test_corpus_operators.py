@@ -290,3 +290,12 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     got = corpus_pipeline.keep_distinct(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [rows[0], *rows[4:6], *rows[7:]]))
+
+
+def test_quality_sample_is_bounded_for_rows_that_share_an_id(spark, monkeypatch):
+    sizes, features_of = [], quality._features_of
+    monkeypatch.setattr(quality, "_features_of", lambda rows: sizes.append(rows.count()) or features_of(rows))
+    docs = spark.range(6000).selectExpr("case when id % 3 = 0 then null when id % 3 = 1 then 1 else id end as doc_id", "concat('Text ', id) as text")
+    labels = spark.range(6000).selectExpr("id as doc_id", "int(id % 2) as quality")
+    quality.train(docs.union(docs), labels, sample=300)
+    assert len(sizes) == 2 and all(200 < n < 400 for n in sizes)
