@@ -155,7 +155,7 @@ class NoticeFinder:
         for at in np.nonzero(np.isin(pairs, self._rare) & within)[0].tolist():
             for name, template, length in self._whole[int(pairs[at])]:
                 near = slice(max(0, at - length), at + length)
-                if np.isin(template, pairs[near][within[near] & (owner[near] == owner[at])]).all():
+                if np.isin(template, pairs[near][within[near] & (owner[:-1][near] == owner[at])]).all():
                     found[owner[at]][name] = 1.0
         if not self._groups:
             return

@@ -63,15 +63,17 @@ def phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lang_co
     coded = stored(texts.mapInArrow(_code_words, _WORDS), "phrases/words")
     sizes = coded.filter("code is not null").groupBy("lang").agg(F.sum("n").alias("n"))
     none = F.array().cast("array<long>")
-    known = _ranked(coded, ["lang", "word"], min_count).select(
-        "id", "lang", "word", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), none.alias("heads"), none.alias("tails"))
     key, found = ["lang", "word"], []
+    frequent = _ranked(coded, key, min_count)
+    known = frequent.select(
+        "id", "lang", "word", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), none.alias("heads"), none.alias("tails"))
     for _ in range(2, LONGEST + 1):
-        ids = coded.filter("code is not null").join(known.select("id", *key), key).select(F.col("batch").alias("home"), "code", "id")
+        ids = coded.filter("code is not null").join(frequent.select("id", *key), key).select(F.col("batch").alias("home"), "code", "id")
         batches = coded.filter("codes is not null").select("batch", "codes").groupBy("batch")
         coded = stored(batches.cogroup(ids.groupBy("home")).applyInArrow(_code_pairs, _PAIRS), "phrases/pairs")
         key = ["first", "second"]
-        longer = stored(_described(_ranked(coded, key, min_count), known), "phrases/known")
+        frequent = _ranked(coded, key, min_count)
+        longer = stored(_described(frequent, known), "phrases/known")
         if found:
             # A phrase as frequent as a longer one around it occurs nowhere else.
             within = longer.filter("a = a_first").select("first").union(longer.filter("a = a_second").select("second"))
