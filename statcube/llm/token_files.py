@@ -17,6 +17,7 @@ of a new name, and the manifest names only those of the attempt that counted.
 from __future__ import annotations
 
 import json
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -71,11 +72,11 @@ def _ids(definition: str) -> int:
 
 
 def _short(ids: list[int]) -> bytes:
-    return np.array(ids, "<u2").tobytes()
+    return struct.pack(f"<{len(ids)}H", *ids)
 
 
 def _long(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], definition: str, folder: str, width: int,

@@ -19,8 +19,8 @@ from collections.abc import Callable, Iterable, Iterator
 # differ in what they count as white space.
 PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
-# A worker remembers the first pieces that it meets, up to about 200 MB; later ones are encoded each time.
-REMEMBERED = 1_000_000
+# A worker remembers the first pieces that it meets, up to about 300 MB; later ones are encoded each time.
+REMEMBERED = 1_500_000
 
 # Characters of text encoded together.
 CHUNK = 1_000_000
