@@ -23,9 +23,11 @@ def pair_blocks(rows: DataFrame, group: Sequence[str], member: str, block_size:
              .withColumn("_blocks", F.ceil(F.col("_size") / block_size).cast("int")).drop("_size"))
     cut = (rows.join(sizes, list(group))
            .withColumn("side", F.pmod(F.xxhash64(F.lit("block"), member), F.col("_blocks")).cast("int")))
-    return (cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    sent = (cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("left", F.least("side", "_other")).withColumn("right", F.greatest("side", "_other"))
             .drop("_blocks", "_other"))
+    # Rows dealt by group alone would leave all blocks of a group in one task.
+    return sent.repartition(*group, "left", "right")
 
 
 def least_reachable(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

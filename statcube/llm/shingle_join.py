@@ -35,13 +35,16 @@ from statcube.llm.shingles import shingle_sets
 PERCENT = 80
 
 # Shingles that a task packs together, and texts in a block of a group.
-PACKED = 2_000_000
+PACKED = 1_000_000
 BLOCK = 1000
 
+# Bytes of text whose shingles make up one fragment.
+FRAGMENT_BYTES = 16_000_000
+
 # Shingles of a group whose overlaps are counted at once.
 FRAGMENT_COLUMNS = 2048
 
-_PACKED_COLUMNS = "pack long, fragment int, doc_ids binary, sizes binary, keys binary, counts binary, hashes binary"
+_PACKED_COLUMNS = "pack long, fragment int, doc_ids binary, sizes binary, keys binary, docs binary, counts binary, hashes binary"
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT, id_column: str = "doc_id",
@@ -54,10 +57,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, id_column: str =
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // FRAGMENT_BYTES)
     counted = stored(
         texts.mapInArrow(lambda batches: _cut(batches, fragments), _PACKED_COLUMNS)
-        .groupBy("fragment").applyInArrow(_count_own, "pack long, doc_ids binary, sizes binary, keys binary, own binary")
+        .groupBy("fragment").applyInArrow(_count_own, "pack long, doc_ids binary, sizes binary, keys binary, docs binary, own binary")
         .groupBy("pack").applyInArrow(_sum_own, "doc_id long, n_shingles long, key long, own long"), "shingle_join")
 
     classes = (counted.filter("n_shingles > 0").groupBy("key")
@@ -111,24 +115,25 @@ def _cut(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa.Recor
         fragment = ((hashes >> np.uint64(32)) % np.uint64(fragments)).astype(np.int64)
         order = np.argsort(fragment, kind="stable")
         ends = np.searchsorted(fragment[order], np.arange(fragments + 1))
-        rows = [(pack, number % fragments, ids.tobytes(), np.where(first, lengths, -lengths).tobytes(), keys.tobytes(), None, None)]
+        rows = [(pack, number % fragments, ids.tobytes(), np.where(first, lengths, -lengths).tobytes(), keys.tobytes(), None, None, None)]
         for f, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
             if a < b:
                 part = order[a:b]
-                counts = np.bincount(owner[part], minlength=len(sets)).astype(np.uint32)
-                rows.append((pack, f, None, None, keys.astype(np.uint32).tobytes(), counts.tobytes(),
-                             hashes[part].astype(np.uint32).tobytes()))
+                docs, counts = np.unique(owner[part], return_counts=True)
+                # Half of a key tells classes apart, but another half in each fragment.
+                half = (keys[docs].view(np.uint64) * np.uint64(2 * f + 1)) >> np.uint64(32)
+                rows.append((pack, f, None, None, *(column.astype(np.uint32).tobytes() for column in (half, docs, counts, hashes[part]))))
         names = [c.split()[0] for c in _PACKED_COLUMNS.split(", ")]
-        kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
+        kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 6]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
 def _count_own(fragment: pa.Table) -> pa.Table:
-    """For each pack, how many shingles of this fragment each document shares with no other class."""
+    """For each pack, how many shingles of this fragment each of its documents shares with no other class."""
     rows = fragment.to_pylist()
     parts = [(np.frombuffer(r["keys"], np.uint32), np.frombuffer(r["counts"], np.uint32), np.frombuffer(r["hashes"], np.uint32))
              for r in rows if r["hashes"] is not None]
-    out = [(r["pack"], r["doc_ids"], r["sizes"], r["keys"], None) for r in rows if r["hashes"] is None]
+    out = [(r["pack"], r["doc_ids"], r["sizes"], r["keys"], None, None) for r in rows if r["hashes"] is None]
     if parts:
         # Two classes with one shingle give two different pairs that begin alike.
         pairs = np.unique(np.concatenate([(h.astype(np.uint64) << np.uint64(32)) | np.repeat(k, c) for k, c, h in parts]))
@@ -137,14 +142,14 @@ def _count_own(fragment: pa.Table) -> pa.Table:
         single[1:] &= starts[1:] != starts[:-1]
         single[:-1] &= starts[:-1] != starts[1:]
         alone = starts[single]
-        packs = [r["pack"] for r in rows if r["hashes"] is not None]
-        for pack, (keys, counts, hashes) in zip(packs, parts):
+        packs = [(r["pack"], r["docs"]) for r in rows if r["hashes"] is not None]
+        for (pack, docs), (keys, counts, hashes) in zip(packs, parts):
             at = np.minimum(np.searchsorted(alone, hashes), max(len(alone) - 1, 0))
             own = alone[at] == hashes if len(alone) else np.zeros(len(hashes), bool)
             per_doc = np.bincount(np.repeat(np.arange(len(counts)), counts), own, len(counts)).astype(np.uint32)
-            out.append((pack, None, None, None, per_doc.tobytes()))
-    kinds = [pa.int64(), *[pa.binary()] * 4]
-    return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["pack", "doc_ids", "sizes", "keys", "own"])
+            out.append((pack, None, None, None, docs, per_doc.tobytes()))
+    kinds = [pa.int64(), *[pa.binary()] * 5]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["pack", "doc_ids", "sizes", "keys", "docs", "own"])
 
 
 def _sum_own(pack: pa.Table) -> pa.Table:
@@ -155,7 +160,7 @@ def _sum_own(pack: pa.Table) -> pa.Table:
     own = np.zeros(len(ids), np.int64)
     for r in rows:
         if r["own"] is not None:
-            own += np.frombuffer(r["own"], np.uint32)
+            own[np.frombuffer(r["docs"], np.uint32)] += np.frombuffer(r["own"], np.uint32)
     return pa.table({"doc_id": pa.array(ids, mask=ids == np.iinfo(np.int64).min), "n_shingles": np.abs(sizes),
                      "key": np.frombuffer(docs["keys"], np.int64), "own": pa.array(own, mask=sizes < 0)})
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from statcube.llm import (components, decontamination, licences, mixing, near_vectors, quality, sharding, shingle_join,
+from statcube.llm import (blocks, components, decontamination, licences, mixing, near_vectors, quality, sharding, shingle_join,
                           token_counts, token_files, tokenizing, url_filter)
 
 DOCS = "doc_id long, text string, lang string, source string, n_tokens string, key int"
@@ -299,3 +299,20 @@ def test_quality_sample_is_bounded_for_rows_that_share_an_id(spark, monkeypatch)
     labels = spark.range(6000).selectExpr("id as doc_id", "int(id % 2) as quality")
     quality.train(docs.union(docs), labels, sample=300)
     assert len(sizes) == 2 and all(200 < n < 400 for n in sizes)
+
+
+def test_blocks_of_a_large_group_are_dealt_apart(spark):
+    rows = spark.range(4000).selectExpr("id", "id % 2 as kind")
+    dealt = blocks.pair_blocks(rows, ["kind"], "id", 100)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    last = next(line for line in plan.splitlines() if "REPARTITION_BY_COL" in line)
+    assert "left#" in last and "right#" in last
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_notice_at_the_very_end_of_a_chunk_is_found(monkeypatch):
+    monkeypatch.setattr(licences, "CHUNK_WORDS", 60)
+    finder = licences.NoticeFinder(licences.TEMPLATES)
+    for before in range(40, 60):
+        text = " ".join([*words(before, before), "Released under the MIT License."])
+        assert [set(found) for found in finder.find([text, text])] == [{"MIT"}] * 2
