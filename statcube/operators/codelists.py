@@ -51,3 +51,8 @@ def dimension_members(resolved_or_raw: DataFrame, dimension: str) -> DataFrame:
                                                      F.min("ordinal").alias("_first"))
     numbered = Window.partitionBy("dimension").orderBy("_first", "code")
     return per_code.select(F.row_number().over(numbered).alias("position"), "code", "label")
+
+
+def codes_of_labels(resolved: DataFrame, dimension: str) -> DataFrame:
+    """``label`` and ``code`` of every code of a dimension. A label that several codes carry has a row for each."""
+    return resolved.filter((F.col("dimension") == dimension) & F.col("label").isNotNull()).select("label", "code")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.plans import activity, approvals, codes, observations, small_area, workbooks
+from statcube.plans import activity, approvals, codes, observations, publishing, small_area, supply, workbooks
 from statcube.streaming import upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -24,6 +24,9 @@ JOBS: dict[str, Job] = {
     "approvals_wide_periods": approvals.approvals_wide_periods,
     "approvals_decoded_long": approvals.approvals_decoded_long,
     "small_area_year_end": approvals.small_area_year_end,
+    # several sources
+    "publish_results": publishing.publish_results,
+    "dwelling_supply_quarterly": supply.dwelling_supply_quarterly,
     # quarterly activity
     "activity_quarterly": activity.activity_quarterly,
     "activity_csv_export": activity.activity_csv_export,

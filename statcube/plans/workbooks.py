@@ -28,7 +28,7 @@ from statcube.operators.sheets import (FIRST_DATA_ROW, PREAMBLE_ROWS, data_cells
 from statcube.operators.windows import trailing_window
 from statcube.plans.common import output, save_csv, save_result
 from statcube.sources import tables
-from statcube.sources.sinks import read_csv_lines
+from statcube.sources.sinks import read_csv_records
 
 # Constant members of the sheet tables.
 STATES_AND_TERRITORIES = "States and Territories"
@@ -58,6 +58,10 @@ class WorkbookSpec:
     def series(self) -> list[str]:
         return [f for f in self.fields if f != "measure"]
 
+    @property
+    def csv_order(self) -> list[str]:
+        return ["quarter", *[k for k in self.key if k != "quarter"]]
+
 
 DEMOLITIONS = WorkbookSpec(
     workbook="demolitions",
@@ -189,6 +193,12 @@ def _all_of(runs: DataFrame, workbook: str) -> DataFrame:
     return ok_runs(runs).filter(F.col("workbook") == workbook).select("path", "as_of")
 
 
+def latest_quarterly_table(spark: SparkSession, base_dir: str, spec: WorkbookSpec) -> DataFrame:
+    """The quarterly table of the latest download of ``spec``'s workbook."""
+    downloads = _latest_of(tables.download_runs(spark, base_dir), spec.workbook)
+    return workbook_quarterly(tables.workbook_cells(spark, base_dir), downloads, spec)[0].select(*spec.columns)
+
+
 def run_workbook_quarterly(spark: SparkSession, base_dir: str, spec: WorkbookSpec,
                            out_root: str | None = None) -> DataFrame:
     """Latest download of ``spec``'s workbook: quarantine, result table, CSV."""
@@ -198,7 +208,7 @@ def run_workbook_quarterly(spark: SparkSession, base_dir: str, spec: WorkbookSpe
                                            _latest_of(runs, spec.workbook), spec)
     save_result(spark, quarantine, out, "quarantine")
     result = save_result(spark, table.select(*spec.columns), out)
-    save_csv(result, out, sort_by=["quarter", *[k for k in spec.key if k != "quarter"]])
+    save_csv(result, out, sort_by=spec.csv_order)
     return result
 
 
@@ -246,7 +256,7 @@ def value_not_commenced_all_releases(spark: SparkSession, base_dir: str) -> Data
 def quarterly_workbook_csv_exports(spark: SparkSession, base_dir: str,
                                    out_root: str | None = None) -> DataFrame:
     """Write the three quarterly workbook tables as CSV folders and return
-    every data line as written, tagged with its workbook."""
+    every record as written, tagged with its workbook."""
     out = output(spark, "quarterly_workbook_csv_exports", out_root)
     runs = tables.download_runs(spark, base_dir)
     cells = tables.workbook_cells(spark, base_dir)
@@ -254,8 +264,8 @@ def quarterly_workbook_csv_exports(spark: SparkSession, base_dir: str,
     for spec in SPECS.values():
         table, _ = workbook_quarterly(cells, _latest_of(runs, spec.workbook), spec)
         path = save_csv(table.select(*spec.columns), out, spec.workbook,
-                        sort_by=["quarter", *[k for k in spec.key if k != "quarter"]])
-        tagged = read_csv_lines(spark, path).select(F.lit(spec.workbook).alias("workbook"), "row_text")
+                        sort_by=spec.csv_order)
+        tagged = read_csv_records(spark, path).select(F.lit(spec.workbook).alias("workbook"), "row_text")
         lines = tagged if lines is None else lines.unionByName(tagged)
     return lines
 
@@ -407,7 +417,6 @@ def duplicate_workbook_downloads(spark: SparkSession, base_dir: str) -> DataFram
     the smallest run id.
     """
     runs = ok_runs(tables.download_runs(spark, base_dir)).select("run_id", "workbook", "path")
-    runs = runs
     cells = (tables.workbook_cells(spark, base_dir).join(runs.select("path"), "path", "left_semi")
              .select("path", "sheet", "row", "col", "cell").distinct())
     h1 = F.xxhash64("sheet", "row", "col", F.coalesce("cell", F.lit("\u0000"))).cast("decimal(38,0)")

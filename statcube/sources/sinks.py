@@ -53,20 +53,21 @@ def plain_decimal(text: Column) -> Column:
 def as_csv_text(df: DataFrame) -> DataFrame:
     """Render every column as CSV text by the package's rules."""
     numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    fields = df.schema.fields
-    df = df.withColumns({name: scientific(F.col(f"`{name}`").cast("double")) for name in numbers})
+    # One expression for all numbers: a copy for each column would outgrow what Spark can compile.
+    texts = F.transform(F.transform(F.array(*[F.col(f"`{n}`").cast("double") for n in numbers]), scientific), plain_decimal)
+    packed = df.select("*", (texts if numbers else F.lit(None)).alias("_numbers"))
     cols: list[Column] = []
-    for field in fields:
+    for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if field.name in numbers:
-            cols.append(plain_decimal(c).alias(field.name))
+            cols.append(F.col("_numbers")[numbers.index(field.name)].alias(field.name))
         elif isinstance(field.dataType, T.DateType):
             cols.append(F.date_format(c, "yyyy-MM-dd").alias(field.name))
         elif isinstance(field.dataType, T.StringType):
             cols.append(c)
         else:
             cols.append(c.cast("string").alias(field.name))
-    return df.select(*cols)
+    return packed.select(*cols)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -91,8 +92,9 @@ def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = (),
 
 
 # Reading back: an empty field is null, a quoted empty field ("") the empty
-# string; the null marker is set to text that never occurs in a field.
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+# string; the null marker is set to text that never occurs in a field. A quoted
+# field can hold line breaks.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
@@ -111,9 +113,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None
     return df
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every data line of a CSV folder as written (header lines dropped)."""
-    lines = spark.read.text(path)
-    first = spark.read.text(path).limit(1).collect()
-    header = first[0]["value"] if first else None
-    return lines.filter(F.col("value") != F.lit(header)).select(F.col("value").alias("row_text"))
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of a CSV folder as written (``row_text``), line breaks within fields included."""
+    df = spark.read.options(**READ_OPTIONS).csv(path)
+    return df.select(F.to_csv(F.struct("*"), {**CSV_OPTIONS, "emptyValue": '""'}).alias("row_text"))
