@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import support
+from statcube.operators.revisions import version_table
 from statcube.plans import approvals, observations
 from statcube.sources.schemas import APPROVAL_KEY, APPROVAL_OBS
 from statcube.streaming import upserts
 from statcube.streaming.epochs import EpochLog
+from statcube.streaming.keyed import KeyedTables
 
 
 def rows(df, columns=None):
@@ -108,3 +110,35 @@ def test_epoch_log_skips_committed_epochs(spark, tmp_path):
     assert log.commit(0, {"t": one})
     assert not log.commit(0, {"t": spark.range(5)})
     assert log.read("t", 0).count() == 3 and log.committed() == [0]
+
+
+def obs_of(spark, *rows):
+    return spark.createDataFrame([tuple(r[f.name] for f in APPROVAL_OBS) for r in rows], APPROVAL_OBS)
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_keys(spark, tmp_path):
+    state = KeyedTables(EpochLog(spark, str(tmp_path / "log")), APPROVAL_KEY)
+    many = [landed(1, float(i), "2024-03-02", region=str(i)) for i in range(40)]
+    upserts.merge_batch(state, 0, obs_of(spark, *many), APPROVAL_KEY, ["obs_status"], observations.current_approval_table)
+    upserts.merge_batch(state, 1, obs_of(spark, landed(2, 99.0, "2024-03-05", region="7")), APPROVAL_KEY, ["obs_status"],
+                        observations.current_approval_table)
+    epochs = state.epochs()
+    assert sorted(set(epochs.values())) == [0, 1] and list(epochs.values()).count(1) == 1
+    versions = version_table(obs_of(spark), APPROVAL_KEY, ["obs_status"])
+    got = state.read("result", observations.current_approval_table(versions).schema).collect()
+    assert {r.region: (r.obs_value, r.n_rows) for r in got} == {**{str(i): (float(i), 1) for i in range(40)}, "7": (99.0, 2)}
+
+
+def test_only_touched_series_get_new_sums(spark, tmp_path):
+    state = KeyedTables(EpochLog(spark, str(tmp_path / "log")), approvals.NATIONAL_SERIES)
+    months = [f"2023-{m:02}" for m in range(1, 13)]
+    first = [landed(1, 1.0, "2024-03-02", building_type=b, period=p) for b in ("TOT", "110", "120") for p in months]
+    revised = [landed(2, 5.0, "2024-03-03", building_type="110", period="2023-03")]
+    later = [landed(3, 7.0, "2024-03-04", building_type="120", period="2024-01")]
+    changed = [{s[-1] for s in upserts.refresh_year_end(state, epoch, obs_of(spark, *batch))} for epoch, batch in enumerate((first, revised, later))]
+    # A new month gives every series a row.
+    assert changed == [{"TOT", "110", "120"}, {"110"}, {"TOT", "110", "120"}]
+    everything = obs_of(spark, *first, *revised, *later)
+    want = approvals.year_end_table(everything, approvals.NATIONAL_SERIES).withColumn("month_end", approvals.month_end("month"))
+    got = state.read("result", want.select(upserts.YEAR_END_COLUMNS).schema)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(upserts.YEAR_END_COLUMNS).collect())) and got.count() == 39
