@@ -26,8 +26,10 @@ def pair_blocks(rows: DataFrame, group: Sequence[str], member: str, block_size:
     sent = (cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("left", F.least("side", "_other")).withColumn("right", F.greatest("side", "_other"))
             .drop("_blocks", "_other"))
-    # Rows dealt by group alone would leave all blocks of a group in one task.
-    return sent.repartition(*group, "left", "right")
+    # Dealt by group alone, all blocks of a group would meet in one task. A given number of tasks
+    # also keeps Spark from merging them: the rows are few, the comparisons many.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sent.repartition(tasks, *group, "left", "right")
 
 
 def least_reachable(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

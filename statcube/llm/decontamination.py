@@ -5,6 +5,9 @@ pieces unchanged (pigeonhole principle). The pieces of all items are searched fo
 pass over each text. Around each hit, Myers' bit-parallel algorithm gives the edit
 distance between item and text exactly.
 
+Items of a few words, such as short questions, count only if they are there exactly and
+as whole words. They are marked, since anyone may write them.
+
 Case of A-Z and the kind and number of white-space characters make no difference.
 """
 
@@ -16,15 +19,19 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from statcube.llm.corpus import read, stored
 
 # Edits that an item may have, as a share of its characters.
 ERROR_SHARE = 0.08
 
-# Items shorter than this are phrases that anyone may write.
+# Items shorter than this are searched for without edits.
 MIN_CHARS = 40
 
+# Letters before this one are of scripts that put spaces between words.
+UNSPACED = "\u2e80"
+
 # Characters of items searched for in one pass, which bounds the search automaton to about 200 MB.
 PASS_CHARS = 2_000_000
 
@@ -39,7 +46,7 @@ class PassageFinder:
     def __init__(self, items: list[tuple[object, str]], error_share: float = ERROR_SHARE):
         import ahocorasick
 
-        self._items = [(name, text, int(len(text) * error_share), _letters(text)) for name, text in items]
+        self._items = [(name, text, int(len(text) * error_share) if len(text) >= MIN_CHARS else 0, _letters(text)) for name, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, errors, _) in enumerate(self._items):
             cuts = [len(text) * j // (errors + 1) for j in range(errors + 2)]
@@ -64,6 +71,10 @@ class PassageFinder:
                 if (i, start) in tried or found.get(name, (1,))[0] == 0:
                     continue
                 tried.add((i, start))
+                if len(item) < MIN_CHARS:
+                    if not (_joined(text[max(0, start - 1):start + 1]) or _joined(text[end:end + 2])):
+                        found[name] = (0, start + len(item))
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[name] = (0, start + len(item))
                     continue
@@ -74,6 +85,11 @@ class PassageFinder:
         return found
 
 
+def _joined(pair: str) -> bool:
+    """Whether two characters belong to one word."""
+    return len(pair) == 2 and pair.isalnum() and max(pair) < UNSPACED
+
+
 def _letters(pattern: str) -> dict[str, int]:
     """For each character, the places where the pattern has it, as bits."""
     letters: dict[str, int] = {}
@@ -104,47 +120,49 @@ def _distance(letters: dict[str, int], length: int, text: str) -> tuple[int, int
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
     """The benchmark's items in parts of bounded size, one at a time."""
-    items = benchmark.select("item_id", "text").filter(F.length("text") >= MIN_CHARS)
+    items = benchmark.select("item_id", "text").filter(F.length("text") > 0)
     parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / PASS_CHARS)
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield [(row.item_id, text) for row in rows if len(text := normalised(row.text)) >= MIN_CHARS]
+        yield [(row.item_id, text) for row in rows if (text := normalised(row.text))]
 
 
 def find_passages(texts: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """Every item found in every row of ``texts`` (``key``, ``text``): ``key``, ``item_id``, ``edits``, ``passage_end``.
+    """Every item found in every row of ``texts`` (``key``, ``text``): ``key``, ``item_id``, ``edits``, ``passage_end``, ``short``.
 
-    Null and short items (under ``MIN_CHARS``) are not searched for; null and empty texts
-    hold none. Large benchmarks take several passes over the texts.
+    ``short`` marks items under ``MIN_CHARS``, found without edits as whole words. Null and empty
+    items are not searched for; null and empty texts hold none. Large benchmarks take several passes over the texts.
     """
     key, item = texts.schema["key"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"key {key}, item_id {item}, edits int, passage_end long"
+    schema = f"key {key}, item_id {item}, edits int, passage_end long, short boolean"
+    kind = to_arrow_type(benchmark.schema["item_id"].dataType)
     result = texts.sparkSession.createDataFrame([], schema)
     for items in _passes(benchmark):
-        result = result.unionByName(stored(texts.select("key", "text").mapInArrow(_searcher(items, error_share), schema),
+        result = result.unionByName(stored(texts.select("key", "text").mapInArrow(_searcher(items, error_share, kind), schema),
                                            "decontamination"))
     return result
 
 
-def _searcher(items: list[tuple[object, str]], error_share: float) -> Callable:
+def _searcher(items: list[tuple[object, str]], error_share: float, kind: pa.DataType) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = PassageFinder(items, error_share)
+        short = {name for name, text in items if len(text) < MIN_CHARS}
         for batch in batches:
             rows = [(i, name, edits, end) for i, text in enumerate(batch.column("text"))
                     for name, (edits, end) in finder.find(text.as_py()).items()]
             if rows:
                 at, names, edits, ends = zip(*rows)
-                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(at)), pa.array(names),
-                                                  pa.array(edits, pa.int32()), pa.array(ends, pa.int64())],
-                                                 ["key", "item_id", "edits", "passage_end"])
+                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(at)), pa.array(names, kind), pa.array(edits, pa.int32()),
+                                                  pa.array(ends, pa.int64()), pa.array([name in short for name in names])],
+                                                 ["key", "item_id", "edits", "passage_end", "short"])
 
     return search
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """``docs`` without the rows whose ``text`` holds a benchmark item."""
+    """``docs`` without the rows whose ``text`` holds a benchmark item. Short items do not count."""
     key = F.xxhash64(F.col("text"))
-    found = find_passages(docs.select(key.alias("key"), "text"), benchmark, error_share).select("key").distinct()
+    found = find_passages(docs.select(key.alias("key"), "text"), benchmark, error_share).filter("not short").select("key").distinct()
     return docs.join(found, key == found["key"], "left_anti")
 
 

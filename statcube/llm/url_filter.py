@@ -1,15 +1,15 @@
 """URL filtering by host rules and by path templates learnt from labelled pages.
 
-Rules decide first; the longest that fits a URL wins. Hosts with an unwanted word in their
-name are blocked next. The rest is judged by template.
+Rules decide first; the longest that fits a URL wins. The rest is judged by template.
 
 Pages are labelled by what they say: a page whose article is the text of a labelled
 document has that document's label.
 
-Each host has a tree of path segments. A segment value keeps a branch of its own if enough
-URLs have it; rarer values (ids, dates, titles) become a wildcard. Branches whose labels do
-not differ more from their host's than chance allows are merged into the wildcard too. A template is a path through what remains, such as
-``shop.example.org/en/*/reviews``.
+Each host has a tree of path segments. Values that few of the host's URLs have at their level
+(ids, dates, titles) become a wildcard. A branch whose labels do not differ more from
+those of its parent than chance allows is merged into the wildcard too, unless
+one further down does differ. So a value can stand for good pages below one parent and for bad ones
+below another. A template is a path through what remains, such as ``shop.example.org/en/*/reviews``.
 
 A template's purity is the share of good pages among its labelled ones, smoothed towards
 its host's purity, and that towards the purity of all pages. URLs of templates below the
@@ -28,16 +28,13 @@ from statcube.llm.corpus import read, stored
 # (verdict, rule): the rule is a host, which stands for its subdomains too, and the start of a path.
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
-# Hosts with one of these words in their name are blocked, whatever their pages say.
-UNWANTED = ("casino", "bets", "pills", "adult", "porn", "spam", "ads")
-
 # Wildcards at the end of a template that are told apart by level; those after this level and the last branch count as one.
 DEPTH = 4
 
-# A value has a branch if it covers this many of its host's URLs.
+# A value can have a branch if this many of its host's URLs have it at its level.
 BRANCH_ROWS = 20
 
-# Standard errors between a branch and its host that chance explains.
+# Standard errors between a branch and its parent that chance explains.
 DISTINCT = 3.0
 
 # Smoothing: pages' worth of the purity above; and the least purity to pass.
@@ -68,11 +65,6 @@ def rule_of(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Col
     return F.coalesce(*found) if found else F.lit(None).cast("struct<verdict:string,rule:string>")
 
 
-def is_unwanted(host: Column, unwanted: Sequence[str] = UNWANTED) -> Column:
-    """Whether the host name has an unwanted word."""
-    return F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, unwanted)))
-
-
 def article_text(html: Column) -> Column:
     """The text of the page's article without its heading and tags; empty without an article."""
     article = F.regexp_extract(html, r"(?is)<article\b[^>]*>(.*?)</article>", 1)
@@ -96,7 +88,9 @@ def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> Data
     known = (docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
              .join(labels.select("doc_id", label.alias("label")), "doc_id")
              .groupBy("text_key").agg(F.min("label").alias("label")))
-    return (pages.select("page_id", "url", text_key(article_text(F.col("html"))).alias("text_key"))
+    # Pages without an article match nothing; a key of their own keeps them from meeting in one task.
+    key = F.coalesce(text_key(article_text(F.col("html"))), F.concat(F.lit("page "), F.xxhash64("page_id", "url")))
+    return (pages.select("page_id", "url", key.alias("text_key"))
             .join(known, "text_key", "left").select("page_id", "url", "label"))
 
 
@@ -105,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, label
     """One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``template``, ``purity``, ``verdict``.
 
     ``label`` is a column of ``pages`` (1 good, 0 bad, null unlabelled). A null URL has an empty host and path and forms a template of its own.
-    Nothing labelled at all counts as pure, so rules and host names alone decide then.
+    Nothing labelled at all counts as pure, so the rules alone decide then.
     """
     host, path = host_and_path(F.col(url_column))
     label = (F.lit(None) if label is None else label).cast("int")
@@ -114,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, label
                   "url_filter")
     placed = stored(_placed(urls), "url_filter")
     judged = placed.join(_purity(placed), ["host", "template"], "left").withColumn("by_rule", rule_of(F.col("host"), F.col("path"), rules))
-    method = F.when(is_unwanted(F.col("host")) | (F.col("purity") < MIN_PURITY), "block").otherwise("allow")
+    method = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("by_rule.rule").alias("rule"), "template", "purity",
                          F.coalesce("by_rule.verdict", method).alias("verdict"))
 
@@ -125,26 +119,48 @@ def _segments() -> Column:
 
 def _placed(urls: DataFrame) -> DataFrame:
     """``urls`` with their ``template``."""
-    levels = (urls.select("host", "path").distinct().select("host", "path", F.posexplode(_segments()).alias("level", "value"))
-              .join(_branches(urls), ["host", "level", "value"]).groupBy("host", "path").agg(F.collect_list("level").alias("kept")))
-    kept = F.coalesce("kept", F.array().cast("array<int>"))
-    steps = F.transform(_segments(), lambda s, i: F.when(F.array_contains(kept, i), s).otherwise("*"))
-    shown = F.greatest(F.array_max("kept") + 1, F.lit(DEPTH))
-    template = F.concat("host", F.lit("/"), F.array_join(F.slice(steps, F.lit(1), shown), "/"),
-                        F.when(F.size(steps) > shown, "/*").otherwise(""))
-    return urls.join(levels, ["host", "path"], "left").withColumn("template", template).drop("kept")
-
-
-def _branches(urls: DataFrame) -> DataFrame:
-    """The segments that keep a branch: ``host``, ``level``, ``value``."""
-    labelled = [F.count("*").alias("n"), F.count("label").alias("n_labelled"), F.sum("label").alias("good")]
-    hosts = urls.groupBy("host").agg(*labelled)
-    values = (urls.select("host", "label", F.posexplode(_segments()).alias("level", "value"))
-              .groupBy("host", "level", "value").agg(*labelled).filter((F.col("n") >= BRANCH_ROWS) & (F.col("n_labelled") > 0)))
-    mean = F.col("h.good") / F.col("h.n_labelled")
-    error = F.sqrt(F.greatest(mean * (1 - mean), F.lit(0.01)) / F.col("v.n_labelled"))
-    differs = F.abs(F.col("v.good") / F.col("v.n_labelled") - mean) > DISTINCT * error
-    return values.alias("v").join(hosts.alias("h"), "host").filter(differs).select("host", "level", "value")
+    paths = urls.groupBy("host", "path").agg(F.count("*").alias("n"), F.count("label").alias("n_labelled"), F.sum("label").alias("good"))
+    levels = paths.select("host", "path", "n", F.posexplode(_segments()).alias("level", "value"))
+    common = levels.groupBy("host", "level", "value").agg(F.sum("n").alias("n")).filter(F.col("n") >= BRANCH_ROWS).drop("n")
+    steps = _with_levels(paths, levels.drop("n").join(common, ["host", "level", "value"]), "path", _segments())
+    general = stored(paths.join(steps, ["host", "path"]), "url_filter")
+
+    # A path of the tree, as often as its URLs.
+    tree = general.groupBy("host", "steps").agg(F.sum("n_labelled").alias("n_labelled"), F.sum("good").alias("good"))
+    places = tree.select("host", "steps", F.posexplode(_prefixes("steps")).alias("level", "prefix"))
+    kept = places.join(_branches(tree), ["host", "prefix"]).select("host", "steps", "level")
+    templates = _with_levels(tree, kept, "steps", F.col("steps"), "kept_steps", levels="levels")
+    shown = F.greatest(F.coalesce(F.array_max("levels") + 1, F.lit(0)), F.lit(DEPTH))
+    template = F.concat("host", F.lit("/"), F.array_join(F.slice("kept_steps", F.lit(1), shown), "/"),
+                        F.when(F.size("kept_steps") > shown, "/*").otherwise(""))
+    named = general.select("host", "path", "steps").join(templates, ["host", "steps"]).select("host", "path", template.alias("template"))
+    return urls.join(named, ["host", "path"])
+
+
+def _with_levels(rows: DataFrame, found: DataFrame, key: str, steps: Column, name: str = "steps", levels: str = "found") -> DataFrame:
+    """For each ``host`` and ``key``, its steps with a wildcard at all levels but those that ``found`` lists."""
+    listed = found.groupBy("host", key).agg(F.collect_set("level").alias(levels))
+    shown = F.transform(steps, lambda s, i: F.when(F.array_contains(F.coalesce(levels, F.array().cast("array<int>")), i), s).otherwise("*"))
+    return rows.select("host", key).join(listed, ["host", key], "left").select("host", key, levels, shown.alias(name))
+
+
+def _prefixes(steps: str) -> Column:
+    """The first 1, 2, ... of an array of steps."""
+    return F.expr(f"transform({steps}, (s, i) -> slice({steps}, 1, i + 1))")
+
+
+def _branches(tree: DataFrame) -> DataFrame:
+    """The beginnings of paths (``host``, ``prefix``) that keep a branch."""
+    nodes = (tree.select("host", "n_labelled", "good", F.explode(F.concat(F.array(F.array().cast("array<string>")), _prefixes("steps"))).alias("prefix"))
+             .groupBy("host", "prefix").agg(F.sum("n_labelled").alias("n_labelled"), F.sum("good").alias("good")).filter("n_labelled > 0"))
+    parents = nodes.select("host", F.col("prefix").alias("parent"), (F.col("good") / F.col("n_labelled")).alias("mean"))
+    own = F.col("good") / F.col("n_labelled")
+    error = F.sqrt(F.greatest(F.col("mean") * (1 - F.col("mean")), F.lit(0.01)) / F.col("n_labelled"))
+    differs = (nodes.filter("size(prefix) > 0 and element_at(prefix, -1) != '*'")
+               .withColumn("parent", F.expr("slice(prefix, 1, size(prefix) - 1)")).join(parents, ["host", "parent"])
+               .filter(F.abs(own - F.col("mean")) > DISTINCT * error))
+    # What leads to such a branch stays as well.
+    return differs.select("host", F.explode(_prefixes("prefix")).alias("prefix")).distinct()
 
 
 def _purity(placed: DataFrame) -> DataFrame:

@@ -241,17 +241,16 @@ def test_pages_have_the_label_of_the_document_they_show(spark):
     assert got == {0: 1, 1: 0, 2: None, 3: 0, 4: None, 5: None, 6: None}
 
 
-def test_bad_paths_of_good_hosts_and_single_pages_of_unwanted_hosts_are_blocked(spark, tmp_path):
+def test_bad_paths_of_good_hosts_are_blocked(spark, tmp_path):
     # Pages and documents made up for the test.
     texts = [(i, f"{'Junk' if i % 4 == 0 else 'Prose'} number {i}", int(i % 4 > 0), 0) for i in range(200)]
     rows = spark.createDataFrame(texts, "doc_id long, text string, quality int, toxic int")
     rows.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     rows.select("doc_id", "quality", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
     pages = [(i, f"http://h.example/{'news' if good else 'offers'}/{i}", f"<article><h1>{i}</h1><p>{t}</p></article>") for i, t, good, _ in texts]
-    pages.append((200, "http://best-casino.example/1", "<article>Welcome</article>"))
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     got = {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()}
-    assert got == {**{i: "allow" if good else "block" for i, _, good, _ in texts}, 200: "block"}
+    assert got == {i: "allow" if good else "block" for i, _, good, _ in texts}
 
 
 def test_small_and_deep_branches_of_a_large_host_are_seen(spark):
@@ -259,8 +258,8 @@ def test_small_and_deep_branches_of_a_large_host_are_seen(spark):
     pages = spark.range(10_000).selectExpr("id as page_id", f"concat('http://h.example/', {path}, id) as url", "int(id >= 100) as fine")
     judged = url_filter.judge_urls(pages, rules=[], label=F.col("fine"))
     assert {(r.template, r.verdict, r["count"]) for r in judged.groupBy("template", "verdict").count().collect()} == {
-        ("h.example/bad/*", "block", 50), ("h.example/*/*/*/*/*/bad/*", "block", 50),
-        ("h.example/*/*/*/*/*/good/*", "allow", 4900), ("h.example/good/*", "allow", 5000)}
+        ("h.example/bad/*", "block", 50), ("h.example/a/b/c/d/e/bad/*", "block", 50),
+        ("h.example/a/b/c/d/e/good/*", "allow", 4900), ("h.example/good/*", "allow", 5000)}
 
 
 def test_licences_in_other_wordings():
@@ -305,7 +304,7 @@ def test_blocks_of_a_large_group_are_dealt_apart(spark):
     rows = spark.range(4000).selectExpr("id", "id % 2 as kind")
     dealt = blocks.pair_blocks(rows, ["kind"], "id", 100)
     plan = dealt._jdf.queryExecution().executedPlan().toString()
-    last = next(line for line in plan.splitlines() if "REPARTITION_BY_COL" in line)
+    last = next(line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line)
     assert "left#" in last and "right#" in last
     assert dealt.select(F.spark_partition_id()).distinct().count() > 4
 
@@ -316,3 +315,22 @@ def test_a_notice_at_the_very_end_of_a_chunk_is_found(monkeypatch):
     for before in range(40, 60):
         text = " ".join([*words(before, before), "Released under the MIT License."])
         assert [set(found) for found in finder.find([text, text])] == [{"MIT"}] * 2
+
+
+def test_a_path_value_can_be_good_below_one_parent_and_bad_below_another(spark):
+    path = "concat(if(id % 2 = 0, 'shop', 'blog'), '/', if(id % 4 < 2, 'new', 'old'), '/', id)"
+    pages = spark.range(400).selectExpr("id as page_id", f"concat('http://h.example/', {path}) as url", "int(id % 4 in (0, 3)) as fine")
+    judged = url_filter.judge_urls(pages, rules=[], label=F.col("fine"))
+    assert {(r.template, r.verdict, r["count"]) for r in judged.groupBy("template", "verdict").count().collect()} == {
+        ("h.example/shop/new/*", "allow", 100), ("h.example/shop/old/*", "block", 100),
+        ("h.example/blog/new/*", "block", 100), ("h.example/blog/old/*", "allow", 100)}
+
+
+def test_short_items_are_found_as_whole_words_and_marked(spark):
+    # Items and texts made up for the test.
+    benchmark = spark.createDataFrame([(1, "Who is Ada?"), (2, "\u4ec0\u4e48\u662f\u5149"), (3, "art"), (4, "")], "item_id int, text string")
+    texts = spark.createDataFrame([(1, "So: who  is ADA? Yes"), (2, "\u8bf7\u95ee\u4ec0\u4e48\u662f\u5149\u5440"), (3, "A party starts"), (4, None)], "key long, text string")
+    found = decontamination.find_passages(texts, benchmark).collect()
+    assert sorted((r.key, r.item_id, r.edits, r.short) for r in found) == [(1, 1, 0, True), (2, 2, 0, True)]
+    docs = texts.withColumnRenamed("key", "doc_id")
+    assert decontamination.without_passages(docs, benchmark).count() == 4
