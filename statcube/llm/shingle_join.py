@@ -36,7 +36,7 @@ PERCENT = 80
 
 # Shingles that a task packs together, and texts in a block of a group.
 PACKED = 1_000_000
-BLOCK = 1000
+BLOCK = 250
 
 # Bytes of text whose shingles make up one fragment.
 FRAGMENT_BYTES = 16_000_000

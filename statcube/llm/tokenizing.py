@@ -19,8 +19,8 @@ from collections.abc import Callable, Iterable, Iterator
 # differ in what they count as white space.
 PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
-# A worker remembers the first pieces that it meets, up to about 300 MB; later ones are encoded each time.
-REMEMBERED = 1_500_000
+# A worker remembers the first pieces that it meets, up to about 200 MB; later ones are encoded each time.
+REMEMBERED = 1_000_000
 
 # Characters of text encoded together.
 CHUNK = 1_000_000
@@ -49,6 +49,8 @@ class TextEncoder:
     """Encodes texts; ``convert`` turns the ids of one piece into what is remembered of it."""
 
     def __init__(self, definition: str, convert: Callable[[list[int]], object]):
+        # A task has one core. Threads of the library's own would only wait for those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
