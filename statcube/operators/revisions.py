@@ -24,11 +24,6 @@ from statcube.functions.numbers import nan_to_null
 ORDER_FIELDS = ("prepared_at", "landed_at", "message_id")
 
 
-def clean_observations(obs: DataFrame, value: str = "obs_value") -> DataFrame:
-    """Replace NaN values with null."""
-    return obs.withColumn(value, nan_to_null(value))
-
-
 def current_observations(obs: DataFrame, key: Sequence[str], carry: Sequence[str] = (),
                          value: str = "obs_value") -> DataFrame:
     """One row per ``key``: the current value, its release fields and ``carry`` columns."""

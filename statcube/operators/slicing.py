@@ -27,11 +27,3 @@ def key_condition(key: str, dimensions: Sequence[str]):
 def slice_by_key(df: DataFrame, key: str, dimensions: Sequence[str]) -> DataFrame:
     """Rows whose codes match the dotted ``key``; the filter reaches the scan."""
     return df.filter(key_condition(key, dimensions))
-
-
-def filter_members(df: DataFrame, **equals: str) -> DataFrame:
-    """Rows where each named column equals its value."""
-    cond = F.lit(True)
-    for column, value in equals.items():
-        cond = cond & (F.col(column) == value)
-    return df.filter(cond)

@@ -35,13 +35,3 @@ def trailing_sum(df: DataFrame, partition: Sequence[str], order: Sequence[str |
     w = trailing_window(partition, order, n, frame)
     return df.withColumns({out: F.when(F.count(src).over(w) == n, F.sum(src).over(w))
                            for src, out in measures.items()})
-
-
-def trailing_12_months(df: DataFrame, partition: Sequence[str], order: Sequence[str | Column],
-                       measures: Mapping[str, str], frame: str = "rows") -> DataFrame:
-    return trailing_sum(df, partition, order, measures, 12, frame)
-
-
-def trailing_4_quarters(df: DataFrame, partition: Sequence[str], order: Sequence[str | Column],
-                        measures: Mapping[str, str], frame: str = "rows") -> DataFrame:
-    return trailing_sum(df, partition, order, measures, 4, frame)
