@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from statcube.llm.corpus import read
 from statcube.llm.tokenizing import read_tokenizer, text_encoder, tokenizer_path
-from statcube.session import run_dir
+from statcube.session import stable_dir
 
 CACHE_COLUMNS = "content_digest string, tokenizer_digest string, n_tokens long"
 
@@ -69,6 +69,9 @@ def _count(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.Re
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Byte and token counts of every document, by the byte-level vocabulary of 50,257 tokens."""
+    """Byte and token counts of every document, by the byte-level vocabulary of 50,257 tokens.
+
+    The cache stays in the shared folder, so a later run encodes only texts that are new.
+    """
     return count_tokens(read(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
-                        run_dir(spark, "token_counts"))
+                        stable_dir(spark, "token_counts"))
