@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.plans import activity, approvals, codes, observations, publishing, small_area, supply, workbooks
+from statcube.plans import activity, analysis, approvals, codes, facts, observations, publishing, small_area, supply, workbooks
 from statcube.streaming import upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -24,7 +24,15 @@ JOBS: dict[str, Job] = {
     "approvals_wide_periods": approvals.approvals_wide_periods,
     "approvals_decoded_long": approvals.approvals_decoded_long,
     "small_area_year_end": approvals.small_area_year_end,
+    # checks and estimates on approvals
+    "approval_totals_check": analysis.approval_totals_check,
+    "approval_outliers_report": analysis.approval_outliers_report,
+    "regional_approvals_rollup": analysis.regional_approvals_rollup,
+    "seasonally_adjusted_approvals": analysis.seasonally_adjusted_approvals,
+    "small_area_forecast": analysis.small_area_forecast,
     # several sources
+    "indicator_fact_table": facts.indicator_fact_table,
+    "approval_lead_times": supply.approval_lead_times,
     "publish_results": publishing.publish_results,
     "dwelling_supply_quarterly": supply.dwelling_supply_quarterly,
     # quarterly activity
@@ -36,6 +44,7 @@ JOBS: dict[str, Job] = {
     "activity_wide_quarters": activity.activity_wide_quarters,
     "activity_decoded_long": activity.activity_decoded_long,
     "activity_range_year_end": activity.activity_range_year_end,
+    "activity_price_changes": activity.activity_price_changes,
     # observations: current tables, reports, ingest
     "current_approval_observations": observations.current_approval_observations,
     "current_activity_observations": observations.current_activity_observations,

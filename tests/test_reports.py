@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from statcube.plans import activity, approvals, codes, small_area
+from statcube.plans import activity, analysis, approvals, codes, facts, small_area
 from statcube.sources.schemas import ACTIVITY_DIMENSIONS, TABLES
 from statcube.sources.sinks import as_csv_text
 
@@ -102,3 +102,73 @@ def test_numbers_are_the_shortest_plain_decimals(spark):
     assert [r.v for r in rows[-2:]] == [None, None]
     wrong = [(v, rows[i].v) for i, v in enumerate(values) if rows[i].v != np.format_float_positional(v, unique=True, trim="0")]
     assert not wrong, (len(wrong), wrong[:5])
+
+
+def test_totals_are_compared_with_all_their_parts_or_exceeded_by_some(spark, landed):
+    rows = [("9", 10), ("1", 6), ("5", 3)]
+    full = [observation("101011001", "2024-01", v, sector=s) for s, v in rows]
+    partial = [observation("101011001", "2024-02", 5, sector="9"), observation("101011001", "2024-02", 7, sector="1")]
+    # A part below its total proves nothing while the other part is missing.
+    open_ = [observation("101011001", "2024-03", 5, sector="9"), observation("101011001", "2024-03", 4, sector="1")]
+    found = analysis.approval_totals_check(spark, landed(approval_obs=full + partial + open_)).orderBy("month").collect()
+    assert [(r.dimension, r.sector, r.month, r.finding, r.total, r.parts_sum, r.n_parts, r.difference) for r in found] == [
+        ("sector", "9", "2024-01", "unequal", 10.0, 9.0, 2, 1.0), ("sector", "9", "2024-02", "exceeded", 5.0, 7.0, 1, -2.0)]
+
+
+def test_outliers_are_judged_by_earlier_months_only(spark, landed):
+    months = [f"{2022 + i // 12}-{i % 12 + 1:02}" for i in range(14)]
+    values = [10, 12] * 6 + [60, 11]
+    found = analysis.approval_outliers_report(
+        spark, landed(approval_obs=[observation("1", m, v) for m, v in zip(months, values)])).collect()
+    assert [(r.month, r.usual, r.spread, r.distance, r.n_earlier) for r in found] == [("2023-01", 11.0, 1.0, 49.0, 12)]
+
+
+def test_larger_areas_count_silent_small_areas(spark, landed):
+    rows = [observation("101011001", "2024-01", 2), observation("101011002", "2024-02", 3), observation("101021007", "2024-02", 4)]
+    found = analysis.regional_approvals_rollup(spark, landed(approval_obs=rows)).orderBy("region", "month").collect()
+    assert [(r.region_type, r.region, r.month, r.dwelling_units, r.n_areas, r.n_reporting) for r in found] == [
+        ("SA4", "101", "2024-01", 2.0, 3, 1), ("SA4", "101", "2024-02", 7.0, 3, 2),
+        ("SA3", "10101", "2024-01", 2.0, 2, 1), ("SA3", "10101", "2024-02", 3.0, 2, 1),
+        ("SA3", "10102", "2024-01", None, 1, 0), ("SA3", "10102", "2024-02", 4.0, 1, 1)]
+
+
+def test_seasonal_pattern_is_taken_out(spark, landed):
+    months = [f"{2020 + i // 12}-{i % 12 + 1:02}" for i in range(36)]
+    rows = [observation("1", m, 100 + i + (22 if m.endswith("-12") else -2), region_type="STE") for i, m in enumerate(months)]
+    found = analysis.seasonally_adjusted_approvals(spark, landed(approval_obs=rows)).filter("measure = 'dwelling_units'").orderBy("month").collect()
+    assert [r.adjusted for r in found] == pytest.approx([100 + i for i in range(36)])
+    assert [r.trend for r in found if r.trend is not None] == pytest.approx([106 + i for i in range(24)])
+    assert sum(r.pattern for r in found[:12]) == pytest.approx(0)
+
+
+def test_forecast_follows_the_season_and_needs_two_years(spark, landed):
+    months = [f"{2020 + i // 12}-{i % 12 + 1:02}" for i in range(36)]
+    rows = [observation("101011001", m, 30 if m.endswith("-06") else 10) for m in months]
+    rows += [observation("101011002", m, 5) for m in months[-23:]]
+    folder = landed(approval_obs=rows)
+    found = analysis.small_area_forecast(spark, folder).orderBy("month").collect()
+    assert [(r.region, r.month) for r in found] == [("101011001", f"2023-{m:02}") for m in range(1, 13)]
+    assert max(found, key=lambda r: r.forecast).month == "2023-06"
+    earlier = analysis.small_area_forecast(spark, folder, until="2021-12").agg({"month": "min"}).first()
+    assert earlier[0] == "2022-01"
+
+
+def test_growth_splits_into_price_and_volume(spark, landed):
+    codes = dict(measure="M1", region="1", bld_work_type="TOT", sector_own="9", type_bldg="TOT", tsest="10", freq="Q", dataflow="BA")
+    at = dt.datetime(2024, 1, 1)
+    rows = [dict(codes, message_id=1, prepared_at=at, landed_at=at, price_adj=basis, time_period=period, obs_value=value)
+            for basis, period, value in (("CUR", "2022-Q1", 100.0), ("CVM", "2022-Q1", 100.0), ("CUR", "2023-Q1", 132.0), ("CVM", "2023-Q1", 110.0),
+                                         ("CVM", "2023-Q2", 0.0))]
+    found = activity.activity_price_changes(spark, landed(activity_obs=rows)).orderBy("quarter").collect()
+    assert [r.quarter for r in found] == ["2022Q1", "2023Q1", "2023Q2"]
+    assert (found[1].value_change, found[1].volume_change, found[1].price_change) == pytest.approx((0.32, 0.1, 0.2))
+    assert found[2].price_index is None and found[2].volume_change is None
+
+
+def test_labels_become_the_least_code_that_carries_them(spark):
+    resolved = spark.createDataFrame([("REGION", "1", "North"), ("REGION", "101", "North"), ("BUILDING_TYPE", "120", "Flats"),
+                                      ("BUILDING_TYPE", "110", "Flats")], "dimension string, code string, label string")
+    table = spark.createDataFrame([("North", "Flats", "Total Work", "Total Sector"), ("Total (State)", "Total", "Other", "Total Sector")],
+                                  "region string, building_type string, work_type string, sector string")
+    found = facts.with_codes(table, resolved).select("region", "building_type", "work_type", "sector").collect()
+    assert sorted(map(tuple, found)) == [("1", "110", "TOT", "9"), ("AUS", "TOT", "Other", "9")]
