@@ -13,12 +13,12 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared file system and read it back.
 
     Later steps start from the written rows: they do not repeat the work, and
     the loss of an executor costs none of it.
     """
     path = f"{run_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

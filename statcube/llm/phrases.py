@@ -41,7 +41,7 @@ DENSE = 1 / 8
 _MARKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(46 if c in _MARKS else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-# A batch is one row with its codes in order (-1 between pieces), and a row for each code.
+# A batch is one row with its compressed codes in order (-1 between pieces), and a row for each code.
 _WORDS = "batch long, codes binary, code int, lang string, word string, n long"
 _PAIRS = "batch long, codes binary, code int, first long, second long, n long"
 
@@ -60,7 +60,7 @@ def phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lang_co
     """
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.col(text_column).cast("string").cast("binary").alias("text"))
-    coded = stored(texts.mapInArrow(_code_words, _WORDS), "phrases/words")
+    coded = stored(texts.mapInArrow(_code_words, _WORDS), "phrases/words", "zstd")
     sizes = coded.filter("code is not null").groupBy("lang").agg(F.sum("n").alias("n"))
     none = F.array().cast("array<long>")
     key, found = ["lang", "word"], []
@@ -70,7 +70,7 @@ def phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lang_co
     for _ in range(2, LONGEST + 1):
         ids = coded.filter("code is not null").join(frequent.select("id", *key), key).select(F.col("batch").alias("home"), "code", "id")
         batches = coded.filter("codes is not null").select("batch", "codes").groupBy("batch")
-        coded = stored(batches.cogroup(ids.groupBy("home")).applyInArrow(_code_pairs, _PAIRS), "phrases/pairs")
+        coded = stored(batches.cogroup(ids.groupBy("home")).applyInArrow(_code_pairs, _PAIRS), "phrases/pairs", "zstd")
         key = ["first", "second"]
         frequent = _ranked(coded, key, min_count)
         longer = stored(_described(frequent, known), "phrases/known")
@@ -149,7 +149,7 @@ def _coded_batch(number: int, texts: dict[str, list[bytes]]) -> Iterator[pa.Reco
 def _rows(columns: str, number: int, codes: np.ndarray, entries: list[pa.Array], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A batch as rows: its codes in order, and then its entries."""
     names = [c.split()[0] for c in columns.split(", ")]
-    yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([codes.tobytes()], pa.binary()), pa.nulls(1, pa.int32()),
+    yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([pa.compress(codes, "zstd", asbytes=True)], pa.binary()), pa.nulls(1, pa.int32()),
                                       *[pa.nulls(1, e.type) for e in entries], pa.nulls(1, pa.int64())], names)
     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), number)), pa.nulls(len(counts), pa.binary()),
                                       pa.array(np.arange(len(counts), dtype=np.int32)), *entries, pa.array(counts.astype(np.int64))], names)
@@ -160,7 +160,7 @@ def _code_pairs(batch: pa.Table, known: pa.Table) -> pa.Table:
     none = pa.table({c.split()[0]: pa.array([], t) for c, t in zip(_PAIRS.split(", "), [pa.int64(), pa.binary(), pa.int32(), *[pa.int64()] * 3])})
     if not len(batch) or not len(known):
         return none
-    codes = np.frombuffer(batch.column("codes")[0].as_py(), np.int32)
+    codes = np.frombuffer(pa.input_stream(batch.column("codes")[0].as_buffer(), "zstd").read(), np.int32)
     # The last place is for the code -1.
     ids = np.full(max(int(codes.max()), 0) + 2, -1, np.int64)
     ids[known.column("code").to_numpy()] = known.column("id").to_numpy()
