@@ -142,3 +142,13 @@ def test_only_touched_series_get_new_sums(spark, tmp_path):
     want = approvals.year_end_table(everything, approvals.NATIONAL_SERIES).withColumn("month_end", approvals.month_end("month"))
     got = state.read("result", want.select(upserts.YEAR_END_COLUMNS).schema)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(upserts.YEAR_END_COLUMNS).collect())) and got.count() == 39
+
+
+def test_incremental_batches_grow_with_what_was_applied(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    write(spark, [landed(i, float(i), f"2024-03-{i:02}") for i in range(1, 17)], f"{folder}/approval_obs.parquet")
+    got = upserts.incremental_approvals_refresh(spark, folder, str(tmp_path), batch_arrivals=1).collect()
+    assert [(r.obs_value, r.n_rows, r.n_versions) for r in got] == [(16.0, 16, 16)]
+    log = EpochLog(spark, upserts.state_root(spark, "incremental_approvals_refresh", folder, str(tmp_path)) + "/epochs")
+    # 1, 1, 2, 4 and 8 arrivals.
+    assert len(log.committed()) == 5
