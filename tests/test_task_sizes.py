@@ -31,6 +31,7 @@ def plan(df):
 @pytest.mark.parametrize("job", [
     observations.revision_summary_by_release,
     observations.observation_revisions,
+    approvals.densified_approvals,
 ], ids=lambda job: job.__name__)
 def test_rows_are_dealt_to_a_given_number_of_tasks(spark, folder, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, folder))
