@@ -62,7 +62,7 @@ def approval_totals_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _median(values: Column) -> Column:
-    ordered, size = F.array_sort(values), F.size(values)
+    ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
 
 
@@ -75,10 +75,14 @@ def approval_outliers_report(spark: SparkSession, base_dir: str, threshold: floa
     cells = approvals.current_by_series_month(tables.approval_obs(spark, base_dir))
     before = Window.partitionBy(*SERIES).orderBy("position").rangeBetween(-24, -1)
     judged = (cells.filter("obs_value is not null").withColumn("position", month_index("month")).filter("position is not null")
-              .withColumn("earlier", F.collect_list("obs_value").over(before)).filter(F.size("earlier") >= 12)
-              .withColumn("usual", _median(F.col("earlier"))))
-    away = _median(F.transform("earlier", lambda v: F.abs(v - F.col("usual"))))
-    return (judged.withColumn("spread", F.greatest(away, F.lit(1.0)))
+              .withColumn("earlier", F.collect_list("obs_value").over(before)).filter(F.size("earlier") >= 12))
+
+    def distances(usual: Column) -> Column:
+        return F.struct(usual.alias("usual"), F.transform("earlier", lambda v: F.abs(v - usual)).alias("away"))
+
+    # Each step is a generated row, so that later filters don't repeat the medians for every earlier value.
+    away = judged.select("*", F.inline(F.transform(F.array(_median(F.col("earlier"))), distances)))
+    return (away.select("*", F.explode(F.array(F.greatest(_median(F.col("away")), F.lit(1.0)))).alias("spread"))
             .withColumn("distance", (F.col("obs_value") - F.col("usual")) / F.col("spread")).filter(F.abs("distance") > threshold)
             .select(*SERIES, "month", "obs_value", "usual", "spread", "distance", F.size("earlier").cast("long").alias("n_earlier")))
 

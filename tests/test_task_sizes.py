@@ -40,3 +40,9 @@ def test_rows_are_dealt_to_a_given_number_of_tasks(spark, folder, job):
 def test_spread_keeps_the_number_of_tasks(spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spread(spark.range(100), ["id"]).rdd.getNumPartitions() == tasks
+
+
+def test_outliers_compute_each_median_once(spark, folder):
+    report = analysis.approval_outliers_report(spark, folder)
+    assert [(r.month, r.obs_value, r.usual, r.spread, r.n_earlier) for r in report.collect()] == [("2023-09", 900.0, 2.0, 1.0, 20)]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") <= 4
