@@ -46,7 +46,9 @@ def approval_totals_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``unequal``: all parts have a value. ``exceeded``: some are missing, and the others already exceed the total.
     """
-    cells = approvals.current_by_series_month(tables.approval_obs(spark, base_dir)).filter("obs_value is not null")
+    # A total and its parts differ in none of these columns.
+    together = [c for c in SERIES if c not in TOTALS] + ["time_period"]
+    cells = approvals.current_by_series_month(tables.approval_obs(spark, base_dir), together).filter("obs_value is not null")
     # Each row goes to all of its comparisons at once, under the key that the total has.
     rows = cells.withColumn("sum", F.explode(F.array_compact(F.concat(*map(_sums_with, TOTALS))))).select(
         *[F.when(F.col("sum.dimension") == c, F.col("sum.code")).otherwise(F.col(c)).alias(c) if c in TOTALS else F.col(c) for c in SERIES],

@@ -32,6 +32,7 @@ def plan(df):
     observations.revision_summary_by_release,
     observations.observation_revisions,
     approvals.densified_approvals,
+    analysis.approval_totals_check,
 ], ids=lambda job: job.__name__)
 def test_rows_are_dealt_to_a_given_number_of_tasks(spark, folder, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, folder))
