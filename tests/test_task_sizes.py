@@ -33,6 +33,7 @@ def plan(df):
     observations.observation_revisions,
     approvals.densified_approvals,
     analysis.approval_totals_check,
+    workbooks.workbook_series_metadata,
 ], ids=lambda job: job.__name__)
 def test_rows_are_dealt_to_a_given_number_of_tasks(spark, folder, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, folder))
