@@ -35,6 +35,7 @@ def plan(df):
     analysis.approval_totals_check,
     workbooks.workbook_series_metadata,
     workbooks.workbook_value_history,
+    analysis.regional_approvals_rollup,
 ], ids=lambda job: job.__name__)
 def test_rows_are_dealt_to_a_given_number_of_tasks(spark, folder, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, folder))
