@@ -13,7 +13,7 @@ from statcube.functions.periods import (MONTH_PATTERN, QUARTER_PATTERN, month_en
                                         period_end, period_label, quarter_end_of_period,
                                         quarter_label)
 from statcube.functions.labels import strip_edges
-from statcube.operators.revisions import current_observations, merge_versions, version_table
+from statcube.operators.revisions import current_observations, merge_versions, spread, version_table
 from statcube.operators.slicing import slice_by_key
 from statcube.plans.approvals import NEW_VINTAGE, OLD_VINTAGE
 from statcube.plans.common import output, save_result
@@ -90,8 +90,9 @@ def observation_duplicates_report(spark: SparkSession, base_dir: str) -> DataFra
     versions = approval_versions(tables.approval_obs(spark, base_dir))
     per_key = versions.groupBy(*APPROVAL_KEY).agg(
         F.sum("n").alias("n_rows"),
-        F.count_distinct("prepared_at").alias("n_releases"),
-        (F.count_distinct("obs_value") + F.max(F.when(F.col("obs_value").isNull(), 1).otherwise(0))
+        # Sets of one key's releases and values are small; counting two columns distinct would triple the rows.
+        F.size(F.collect_set("prepared_at")).cast("long").alias("n_releases"),
+        (F.size(F.collect_set("obs_value")) + F.max(F.when(F.col("obs_value").isNull(), 1).otherwise(0))
          ).cast("long").alias("n_values"),
         F.count(F.lit(1)).alias("_n_versions"))
     kind = (F.when(F.col("_n_versions") > F.col("n_releases"), "conflict")
