@@ -145,7 +145,7 @@ def vintage_overlap_check(spark: SparkSession, base_dir: str) -> DataFrame:
     vintages can be joined into one history. Use :func:`require_empty` to stop
     dependent jobs."""
     obs = tables.approval_obs(spark, base_dir).select("dataflow", *APPROVAL_DIMENSIONS, "time_period")
-    counts = obs.groupBy(*APPROVAL_DIMENSIONS, "time_period").agg(
+    counts = spread(obs, [*APPROVAL_DIMENSIONS, "time_period"]).groupBy(*APPROVAL_DIMENSIONS, "time_period").agg(
         F.count(F.when(F.col("dataflow") == OLD_VINTAGE, 1)).alias("n_old"),
         F.count(F.when(F.col("dataflow") == NEW_VINTAGE, 1)).alias("n_new"))
     return counts.filter((F.col("n_old") > 0) & (F.col("n_new") > 0))
