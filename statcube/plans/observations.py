@@ -165,8 +165,7 @@ def series_gaps_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series with months missing between their first and last observed month."""
     series = list(APPROVAL_DIMENSIONS)
     obs = tables.approval_obs(spark, base_dir).select(*series, "time_period")
-    months = (obs.select(*series, month_index("time_period").alias("m"))
-              .filter(F.col("m").isNotNull()).distinct().repartition(*series))
+    months = spread(obs.select(*series, month_index("time_period").alias("m")).filter(F.col("m").isNotNull()), series).distinct()
     w = Window.partitionBy(*series).orderBy("m")
     prev = F.lag("m").over(w)
     stepped = months.withColumn("_gap_from", F.when(F.col("m") - prev > 1, prev + 1))
