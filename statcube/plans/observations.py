@@ -184,7 +184,7 @@ def approval_series_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     series = list(APPROVAL_DIMENSIONS)
     obs = tables.approval_obs(spark, base_dir).select(
         *APPROVAL_KEY, "obs_value", "prepared_at", "landed_at", "message_id")
-    cur = current_observations(obs, APPROVAL_KEY).repartition(*series)
+    cur = current_observations(spread(obs, series), APPROVAL_KEY)
     best = F.max(F.struct("prepared_at", "landed_at", "message_id", "obs_value"))
     per_month = cur.groupBy(*series, "time_period").agg(
         best.alias("_b"), F.collect_set("dataflow").alias("_flows"))

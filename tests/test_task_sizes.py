@@ -41,6 +41,7 @@ def plan(df):
     observations.observation_duplicates_report,
     observations.vintage_overlap_check,
     observations.series_gaps_report,
+    observations.approval_series_catalogue,
 ], ids=lambda job: job.__name__)
 def test_rows_are_dealt_to_a_given_number_of_tasks(spark, folder, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, folder))
