@@ -317,7 +317,7 @@ ACTIVITY_INGEST_COLUMNS = ["message_id", "dataflow", *ACTIVITY_DIMENSIONS, "time
 
 def marked_approvals(obs: DataFrame) -> DataFrame:
     """Distinct landed approvals rows, each with the ``reason`` it is bad (or null)."""
-    distinct = obs.distinct()
+    distinct = spread(obs, APPROVAL_KEY).distinct()
     return distinct.withColumn("reason", approval_problem(distinct))
 
 
