@@ -1,6 +1,7 @@
 """Large tables: rows are dealt to bounded tasks before Spark sorts or collects them."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -42,6 +43,7 @@ def plan(df):
     observations.vintage_overlap_check,
     observations.series_gaps_report,
     observations.approval_series_catalogue,
+    small_area.small_area_preview,
 ], ids=lambda job: job.__name__)
 def test_rows_are_dealt_to_a_given_number_of_tasks(spark, folder, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, folder))
@@ -56,3 +58,8 @@ def test_outliers_compute_each_median_once(spark, folder):
     report = analysis.approval_outliers_report(spark, folder)
     assert [(r.month, r.obs_value, r.usual, r.spread, r.n_earlier) for r in report.collect()] == [("2023-09", 900.0, 2.0, 1.0, 20)]
     assert report._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") <= 4
+
+
+def test_message_filter_does_not_move_the_observations(spark, folder):
+    text = plan(small_area.small_area_preview(spark, folder))
+    assert not re.search(r"SortMergeJoin \[message_id.*LeftSemi", text) and re.search(r"BroadcastHashJoin \[message_id.*LeftSemi", text)
