@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from statcube.operators import revisions
 from statcube.operators.revisions import spread
 from statcube.plans import analysis, approvals, observations, small_area, workbooks
 from statcube.sources.schemas import APPROVAL_OBS, CODE_LISTS, DOWNLOAD_RUNS, LANDED_MESSAGES, WORKBOOK_CELLS
@@ -54,6 +55,22 @@ def test_spread_keeps_the_number_of_tasks(spark):
     assert spread(spark.range(100), ["id"]).rdd.getNumPartitions() == tasks
 
 
+def test_spread_adds_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "TASK_ROWS", 10)
+    rows = spark.range(995)
+    assert spread(rows, ["id"]).rdd.getNumPartitions() == 100
+    assert spread(rows.limit(1), ["id"], sized_by=rows).rdd.getNumPartitions() == 100
+
+
+@pytest.mark.parametrize("job, exchanges", [
+    (observations.revision_summary_by_release, 1),
+], ids=lambda value: getattr(value, "__name__", None))
+def test_jobs_add_tasks_as_observations_grow(spark, folder, monkeypatch, job, exchanges):
+    monkeypatch.setattr(revisions, "TASK_ROWS", 1)
+    dealt = re.findall(r"Exchange hashpartitioning\(.*, 24\), REPARTITION_BY_NUM", job(spark, folder)._jdf.queryExecution().executedPlan().toString())
+    assert len(dealt) == exchanges
+
+
 def test_outliers_compute_each_median_once(spark, folder):
     report = analysis.approval_outliers_report(spark, folder)
     assert [(r.month, r.obs_value, r.usual, r.spread, r.n_earlier) for r in report.collect()] == [("2023-09", 900.0, 2.0, 1.0, 20)]
