@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.periods import is_month, month_end, month_index
 from statcube.operators.reshape import densify
+from statcube.operators.revisions import spread
 from statcube.operators.windows import trailing_sum
 from statcube.plans import approvals
 from statcube.plans.approvals import SERIES, SMALL_AREA_SERIES, YEAR_END_MEASURES
@@ -105,10 +106,10 @@ def regional_approvals_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     areas = F.array(*[F.struct(F.lit(kind).alias("region_type"), F.substring("region", 1, size).alias("area")) for kind, size in LARGER_AREAS.items()])
     measures = list(approvals.APPROVAL_MEASURES.values())
     series = ["region_type", *SMALL_AREA_SERIES]
-    sums = (small.withColumn("first", first.cast("int")).select("*", F.inline(areas)).drop("region").withColumnRenamed("area", "region")
-            .groupBy(*series, "month").agg(*[F.sum(m).alias(m) for m in measures], F.sum("first").alias("n_first"),
-                                           F.count("dwelling_units").alias("n_reporting")))
-    grid = densify(sums.repartition(*series), series, "month", obs.select(F.col("time_period").alias("month")))
+    parts = small.withColumn("first", first.cast("int")).select("*", F.inline(areas)).drop("region").withColumnRenamed("area", "region")
+    sums = (spread(parts, series, sized_by=obs).groupBy(*series, "month").agg(
+        *[F.sum(m).alias(m) for m in measures], F.sum("first").alias("n_first"), F.count("dwelling_units").alias("n_reporting")))
+    grid = densify(sums, series, "month", obs.select(F.col("time_period").alias("month")))
     table = trailing_sum(grid, series, ["month"], YEAR_END_MEASURES, 12)
     return table.select("region_type", "region", "work_type", "sector", "building_type", "month", *measures,
                         F.sum("n_first").over(Window.partitionBy(*series)).alias("n_areas"),
