@@ -66,6 +66,7 @@ def test_spread_adds_tasks_as_rows_grow(spark, monkeypatch):
     (observations.revision_summary_by_release, 1),
     (analysis.regional_approvals_rollup, 2),
     (observations.observation_revisions, 1),
+    (analysis.small_area_forecast, 2),
 ], ids=lambda value: getattr(value, "__name__", None))
 def test_jobs_add_tasks_as_observations_grow(spark, folder, monkeypatch, job, exchanges):
     monkeypatch.setattr(revisions, "TASK_ROWS", 1)
