@@ -28,6 +28,18 @@ def test_decode_messages(spark, tmp_path):
     assert {str(r.prepared_at) for r in rows} == {"2024-03-01 01:30:00"}
 
 
+def test_decoding_does_not_move_the_observations(spark, tmp_path):
+    (tmp_path / "m1.xml").write_text(MESSAGE)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the files were large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sdmx.decode_messages(spark, str(tmp_path), ["measure"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [file" in plan and "SortMergeJoin" not in plan
+
+
 def _xlsx() -> bytes:
     # A made-up two-sheet workbook: shared, inline and numeric cells, an empty one.
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
