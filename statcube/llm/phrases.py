@@ -1,22 +1,21 @@
 """Phrases of two to five words that stand together more often than chance has it.
 
-Words get ids in the order of their frequency, and pairs of neighbouring ids are counted.
-Frequent pairs get ids in the same way, so that a pair of neighbouring pairs is a phrase
-of three words, and so on.
-
-Texts are coded once, in batches of bounded size. In a batch, the plane of all pairs is cut
-into tiles. A tile with many pairs is counted by direct address in a dense array, any
-other one by sorting its pairs. Spark sums the counts of all batches and sends each batch
-the ids of its own frequent pairs, so no task ever holds the vocabulary of the corpus.
+Most sequences of words are rare, so they are first counted by hash: each batch of texts
+sends how often it meets each bucket, and learns which buckets are frequent in all batches
+together. A phrase in any other bucket is rare. The rest, a small share, is counted by its words.
+
+Counts travel as packed arrays, one for each batch and range of buckets. So their size follows
+that of the texts, and no task ever holds the vocabulary of the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,19 +30,21 @@ UNKNOWN_LANGUAGE = "und"
 # UTF-8 bytes of text in a batch.
 BATCH_BYTES = 12_000_000
 
-# Ids on each side of a tile, tiles on each side of the tiled corner, and the least
-# number of pairs for each cell of a tile that is counted densely.
-TILE = 512
-TILES = 16
-DENSE = 1 / 8
+# Buckets whose counts are added up together.
+TILE = 1 << 18
 
 # A-Z in lower case, and every mark that ends a piece of text as a full stop.
 _MARKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(46 if c in _MARKS else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-# A batch is one row with its compressed codes in order (-1 between pieces), and a row for each code.
-_WORDS = "batch long, codes binary, code int, lang string, word string, n long"
-_PAIRS = "batch long, codes binary, code int, first long, second long, n long"
+# A batch has its distinct words by language, and its texts as their numbers from 1 (0 between pieces).
+# For each language, it has the number of distinct and of all words.
+_BATCHES = "batch long, codes binary, words binary, langs array<string>, n_distinct array<long>, n array<long>"
+_CELLS = "tile long, batch long, cells binary"
+_ENTRIES = "tile long, lang string, phrases binary, counts binary"
+_TOTALS = "lang string, phrase string, a long"
+_TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(),
+          "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string())}
 
 
 def phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lang_column: str = "lang",
@@ -60,62 +61,46 @@ def phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, lang_co
     """
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.col(text_column).cast("string").cast("binary").alias("text"))
-    coded = stored(texts.mapInArrow(_code_words, _WORDS), "phrases/words", "zstd")
-    sizes = coded.filter("code is not null").groupBy("lang").agg(F.sum("n").alias("n"))
-    none = F.array().cast("array<long>")
-    key, found = ["lang", "word"], []
-    frequent = _ranked(coded, key, min_count)
-    known = frequent.select(
-        "id", "lang", "word", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), none.alias("heads"), none.alias("tails"))
-    for _ in range(2, LONGEST + 1):
-        ids = coded.filter("code is not null").join(frequent.select("id", *key), key).select(F.col("batch").alias("home"), "code", "id")
-        batches = coded.filter("codes is not null").select("batch", "codes").groupBy("batch")
-        coded = stored(batches.cogroup(ids.groupBy("home")).applyInArrow(_code_pairs, _PAIRS), "phrases/pairs", "zstd")
-        key = ["first", "second"]
-        frequent = _ranked(coded, key, min_count)
-        longer = stored(_described(frequent, known), "phrases/known")
-        if found:
-            # A phrase as frequent as a longer one around it occurs nowhere else.
-            within = longer.filter("a = a_first").select("first").union(longer.filter("a = a_second").select("second"))
-            found[-1] = found[-1].join(within.distinct().toDF("id"), "id", "left_anti")
-        found.append(longer)
-        known = longer
-    return _best(reduce(DataFrame.unionByName, found).join(sizes, "lang"), top)
-
-
-def _ranked(coded: DataFrame, key: Sequence[str], min_count: int) -> DataFrame:
-    """The frequent entries of all batches with their count ``a`` and an ``id``. Frequent ones have small ids."""
-    totals = coded.filter("code is not null").groupBy(*key).agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
-    return stored(totals.orderBy(F.desc("a"), *key).withColumn("id", F.monotonically_increasing_id()), "phrases/ranked")
-
-
-def _described(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of overlapping phrases as phrases, with the counts of their first and last 1, 2, ... words."""
-    first, second = (known.select(F.col("id").alias(side), F.col("a").alias(f"a_{side}"), *columns) for side, columns in (
-        ("first", ["lang", "phrase", "heads"]), ("second", ["last", "tails"])))
-    return pairs.join(first, "first").join(second, "second").select(
-        "id", "first", "second", "a", "a_first", "a_second", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last",
-        F.concat("heads", F.array("a_first")).alias("heads"), F.concat("tails", F.array("a_second")).alias("tails"))
-
-
-def _best(found: DataFrame, top: int) -> DataFrame:
+    batch_bytes, tile = BATCH_BYTES, TILE
+    batches = stored(texts.mapInArrow(lambda rows: _code_words(rows, batch_bytes), _BATCHES), "phrases/batches")
+    sizes = batches.select(F.inline(F.arrays_zip("langs", "n"))).toDF("lang", "n").groupBy("lang").agg(F.sum("n").alias("n"))
+    # For each length, so many buckets that their mean count is a third of a frequent phrase's.
+    buckets = 3 * (sizes.agg(F.sum("n")).first()[0] or 0) // max(min_count, 1) + 1
+    cells = batches.mapInArrow(lambda rows: _count_buckets(rows, buckets, tile, min_count), _CELLS)
+    kept = cells.groupBy("tile").applyInArrow(lambda rows: _frequent_buckets(rows, tile, min_count), _CELLS)
+    entries = batches.groupBy("batch").cogroup(kept.groupBy("batch")).applyInArrow(
+        lambda batch, own: _count_phrases(batch, own, buckets, tile), _ENTRIES)
+    totals = entries.groupBy("tile").applyInArrow(lambda rows: _add_up(rows, min_count), _TOTALS)
+    return _best(stored(totals, "phrases/frequent"), sizes, top)
+
+
+def _best(frequent: DataFrame, sizes: DataFrame, top: int) -> DataFrame:
     """Score phrases at their weakest cut and keep the best of each language."""
+    words = frequent.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).filter("size > 1")
+    # A phrase as frequent as a longer one around it occurs nowhere else.
+    within = words.filter("size > 2").select("lang", "a", F.explode(F.expr(
+        "array(array_join(slice(words, 1, size - 1), ' '), array_join(slice(words, 2, size - 1), ' '))")).alias("phrase"))
+    cuts = (words.join(within, ["lang", "phrase", "a"], "left_anti").withColumn("cut", F.explode(F.expr("sequence(1, size - 1)")))
+            .withColumn("left", F.expr("array_join(slice(words, 1, cut), ' ')"))
+            .withColumn("right", F.expr("array_join(slice(words, cut + 1, size - cut), ' ')")))
+    for side, count in (("left", "l"), ("right", "r")):
+        cuts = cuts.join(frequent.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side])
     # Products of three counts need more than 64 bits.
-    cuts = F.expr("""transform(heads, (l, i) -> struct(
-        (cast(a * 1000 as decimal(19, 0)) * cast(n as decimal(18, 0))) div
-        (cast(l as decimal(18, 0)) * cast(tails[size(tails) - 1 - i] as decimal(18, 0))) as score,
-        i as cut, l, tails[size(tails) - 1 - i] as r))""")
-    scored = found.withColumn("weakest", F.array_min(cuts)).select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
+    score = F.expr("""(cast(a * 1000 as decimal(19, 0)) * cast(n as decimal(18, 0))) div
+                      (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))""")
+    scored = (cuts.join(sizes, "lang").groupBy("lang", "phrase", "a", "n")
+              .agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest"))
+              .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"))
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # Each part of a language first sends its own best ones, so that no task sorts them all.
-    part = F.pmod(F.xxhash64("phrase"), F.lit(int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    part = F.pmod(F.xxhash64("phrase"), F.lit(int(frequent.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     best = (scored.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
             .filter(F.col("rank") <= top))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")
     return best.withColumn("rank", rank).filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _code_words(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     task, number, held, size = TaskContext.get().partitionId() << 32, 0, {}, 0
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -123,92 +108,141 @@ def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if text:
                 held.setdefault(lang, []).append(text)
                 size += len(text)
-            if size >= BATCH_BYTES:
-                yield from _coded_batch(task + number, held)
+            if size >= batch_bytes:
+                yield _coded_batch(task + number, held)
                 number, held, size = number + 1, {}, 0
-    yield from _coded_batch(task + number, held)
+    if held:
+        yield _coded_batch(task + number, held)
 
 
-def _coded_batch(number: int, texts: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
-    codes, langs, words, counts = [], [], [], []
+def _coded_batch(number: int, texts: dict[str, list[bytes]]) -> pa.RecordBatch:
+    codes, words, n_distinct, n = [], [], [], []
     for lang, own in texts.items():
         parts = b".".join([*own, b""]).translate(_PLAIN).replace(b".", b" . ").split()
         code = dict.fromkeys(parts)
-        code.pop(b".")
+        del code[b"."]
+        code = dict(zip(code, range(len(words) + 1, len(words) + len(code) + 1)))
         words += code
-        code = dict(zip(code, range(len(langs), len(words))))
-        code[b"."] = -1
-        codes.append(np.fromiter(map(code.__getitem__, parts), np.int32, len(parts)))
-        langs += [lang] * (len(words) - len(langs))
-        counts.append(np.bincount(codes[-1][codes[-1] >= 0] - len(words) + len(code) - 1, minlength=len(code) - 1))
-    if words:
-        names = pa.array(words, pa.binary()).cast(pa.string())
-        yield from _rows(_WORDS, number, np.concatenate(codes), [pa.array(langs), names], np.concatenate(counts))
-
-
-def _rows(columns: str, number: int, codes: np.ndarray, entries: list[pa.Array], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A batch as rows: its codes in order, and then its entries."""
-    names = [c.split()[0] for c in columns.split(", ")]
-    yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([pa.compress(codes, "zstd", asbytes=True)], pa.binary()), pa.nulls(1, pa.int32()),
-                                      *[pa.nulls(1, e.type) for e in entries], pa.nulls(1, pa.int64())], names)
-    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), number)), pa.nulls(len(counts), pa.binary()),
-                                      pa.array(np.arange(len(counts), dtype=np.int32)), *entries, pa.array(counts.astype(np.int64))], names)
-
-
-def _code_pairs(batch: pa.Table, known: pa.Table) -> pa.Table:
-    """Code the pairs of neighbouring entries of a batch that are both frequent (``known``: ``code``, ``id``)."""
-    none = pa.table({c.split()[0]: pa.array([], t) for c, t in zip(_PAIRS.split(", "), [pa.int64(), pa.binary(), pa.int32(), *[pa.int64()] * 3])})
-    if not len(batch) or not len(known):
-        return none
-    codes = np.frombuffer(pa.input_stream(batch.column("codes")[0].as_buffer(), "zstd").read(), np.int32)
-    # The last place is for the code -1.
-    ids = np.full(max(int(codes.max()), 0) + 2, -1, np.int64)
-    ids[known.column("code").to_numpy()] = known.column("id").to_numpy()
-    sequence = ids[codes]
-    pair = (sequence[:-1] >= 0) & (sequence[1:] >= 0)
-    if not pair.any():
-        return none
-    numbers, first, second, counts = count_pairs(sequence[:-1][pair], sequence[1:][pair])
-    codes = np.full(len(pair), -1, np.int32)
-    codes[pair] = numbers
-    # Of places without a pair, one keeps its neighbours apart.
-    codes = codes[pair | np.append(True, pair[:-1])]
-    rows = _rows(_PAIRS, batch.column("batch")[0].as_py(), codes, [pa.array(first), pa.array(second)], counts)
-    return pa.Table.from_batches([r.cast(none.schema) for r in rows])
-
-
-def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A number for each pair of ids; and for each number its two ids and their count."""
-    corner = (first < TILE * TILES) & (second < TILE * TILES)
-    tile = np.where(corner, first // TILE * TILES + second // TILE, TILES * TILES).astype(np.uint16)
-    order = np.argsort(tile, kind="stable")
-    ends = np.cumsum(np.bincount(tile, minlength=TILES * TILES + 1))
-    numbers, found, total = np.empty(len(first), np.int32), [], 0
-    for number, (start, end) in enumerate(zip(np.append(0, ends[:-1]), ends)):
-        if start == end:
-            continue
-        here = order[start:end]
-        a, b = first[here], second[here]
-        if number == TILES * TILES:
-            # Outside the tiled corner, ids of this batch stand for those of all batches.
-            (firsts, a), (seconds, b) = (np.unique(x, return_inverse=True) for x in (a, b))
-            width = len(seconds)
-        else:
-            firsts, seconds = (np.arange(TILE) + at * TILE for at in divmod(number, TILES))
-            a, b, width = a % TILE, b % TILE, TILE
-        address = a * width + b
-        if number < TILES * TILES and len(here) >= DENSE * TILE * TILE:
-            cells = np.bincount(address, minlength=TILE * TILE)
-            used = np.flatnonzero(cells)
-            counts = cells[used]
-            cells[used] = np.arange(len(used))
-            place = cells[address]
+        code[b"."] = 0
+        codes.append(np.fromiter(map(code.__getitem__, parts), np.int64, len(parts)))
+        n_distinct.append(len(code) - 1)
+        n.append(np.count_nonzero(codes[-1]))
+    words = pa.compress(b" ".join(words), "zstd", asbytes=True)
+    return _rows(_BATCHES, [(number, _packed(np.concatenate(codes)), words, list(texts), n_distinct, n)])
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch], buckets: int, tile: int, most: int) -> Iterator[pa.RecordBatch]:
+    """How often each batch meets each bucket. Higher counts than ``most`` tell no more than it does."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            for places in _places(row, buckets):
+                used, counts = np.unique(places[places >= 0], return_counts=True)
+                tiles, starts = np.unique(used // tile, return_index=True)
+                yield _rows(_CELLS, [
+                    (number, row["batch"], _packed(np.diff(used[start:end], prepend=number * tile), np.minimum(counts[start:end], most)))
+                    for number, start, end in zip(tiles.tolist(), starts, [*starts[1:], len(used)])])
+
+
+def _frequent_buckets(cells: pa.Table, tile: int, min_count: int) -> pa.Table:
+    """For each batch, those of its buckets that all batches together meet often."""
+    totals, found = np.zeros(tile, np.int64), []
+    for packed in cells.column("cells"):
+        steps, counts = _unpacked(packed.as_py(), 2)
+        totals[np.cumsum(steps)] += counts
+    for number, batch, packed in zip(*(cells.column(c) for c in ("tile", "batch", "cells"))):
+        places = np.cumsum(_unpacked(packed.as_py(), 2)[0])
+        places = places[totals[places] >= min_count]
+        if len(places):
+            found.append((number.as_py(), batch.as_py(), _packed(np.diff(places, prepend=0))))
+    return pa.Table.from_batches([_rows(_CELLS, found)])
+
+
+def _count_phrases(batch: pa.Table, kept: pa.Table, buckets: int, tile: int) -> pa.Table:
+    """Count the phrases of a batch in frequent buckets. Their parts are in frequent buckets as well."""
+    if not len(batch) or not len(kept):
+        return pa.Table.from_batches([_rows(_ENTRIES, [])])
+    row = batch.to_pylist()[0]
+    codes, words, lang = _opened(row)
+    frequent = np.sort(np.concatenate([k["tile"] * tile + np.cumsum(_unpacked(k["cells"])[0]) for k in kept.to_pylist()]))
+    # Phrases of one word, by their numbers; the first one stands for the ends of pieces.
+    texts = last = pa.array([b"", *words], pa.binary())
+    lang, numbers, found = np.append(0, lang), None, []
+    for places in _places(row, buckets):
+        at = np.flatnonzero(places >= 0 if numbers is None else (numbers[:-1] >= 0) & (numbers[1:] >= 0))
+        at = at[frequent[np.minimum(np.searchsorted(frequent, places[at]), len(frequent) - 1)] == places[at]]
+        if not len(at):
+            break
+        keys = codes[at] if numbers is None else numbers[at] * len(texts) + numbers[at + 1]
+        used, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        if numbers is None:
+            texts, last, lang = texts.take(pa.array(used)), last.take(pa.array(used)), lang[used]
         else:
-            used, place, counts = np.unique(address, return_inverse=True, return_counts=True)
-        numbers[here] = place + total
-        total += len(used)
-        found.append((firsts[used // width], seconds[used % width], counts))
-    return numbers, *(np.concatenate(column) for column in zip(*found))
+            first, second = np.divmod(used, len(texts))
+            last, lang = last.take(pa.array(second)), lang[first]
+            texts = pc.binary_join_element_wise(texts.take(pa.array(first)), last, b" ")
+        numbers = np.full(len(places), -1)
+        numbers[at] = inverse
+        tiles = np.empty(len(used), np.int64)
+        tiles[inverse] = places[at] // tile
+        order = np.lexsort((tiles, lang))
+        starts = np.flatnonzero(np.diff(tiles[order], prepend=-1) | np.diff(lang[order], prepend=-1))
+        ends = np.append(starts[1:], len(order))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), texts.take(pa.array(order)))
+        found += [(tiles[order[start]], row["langs"][lang[order[start]]], pa.compress(joined.as_buffer(), "zstd", asbytes=True),
+                   _packed(counts[order[start:end]])) for start, end, joined in zip(starts, ends, pc.binary_join(lists, b"\n"))]
+    return pa.Table.from_batches([_rows(_ENTRIES, found)])
+
+
+def _add_up(entries: pa.Table, min_count: int) -> pa.Table:
+    """The frequent phrases of some buckets, with their count in all batches."""
+    langs, texts, counts = [], [], []
+    for row in entries.to_pylist():
+        texts.append(pa.array(_plain(row["phrases"]).split(b"\n"), pa.binary()))
+        langs.append(pa.repeat(row["lang"], len(texts[-1])))
+        counts.append(pa.array(_unpacked(row["counts"])[0]))
+    table = pa.table([pa.chunked_array(c) for c in (langs, texts, counts)], ["lang", "phrase", "n"])
+    totals = table.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    totals = totals.filter(pc.field("n_sum") >= min_count)
+    return pa.table({"lang": totals["lang"], "phrase": totals["phrase"].cast(pa.string()), "a": totals["n_sum"]})
+
+
+def _places(row: dict, buckets: int) -> Iterator[np.ndarray]:
+    """For phrases of one word, two words and so on, the bucket of the one at each place (-1: none)."""
+    codes, words, lang = _opened(row)
+    own = np.array([crc32(x.encode()) << 32 for x in row["langs"]], np.uint64)[lang]
+    hashes = np.append(np.uint64(0), np.fromiter(map(crc32, words), np.uint64, len(words)) ^ own)[codes]
+    mixed, whole = np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
+    for n in range(min(LONGEST, len(codes))):
+        mixed = mixed[:len(codes) - n] * np.uint64(0x9E3779B97F4A7C15) + hashes[n:]
+        whole = whole[:len(codes) - n] & (codes[n:] > 0)
+        high = ((mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32)
+        yield np.where(whole, (high * np.uint64(buckets) >> np.uint64(32)).astype(np.int64) + n * buckets, -1)
+
+
+def _opened(row: dict) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """The codes of a batch, its distinct words, and for each of these the number of its language."""
+    return _unpacked(row["codes"])[0], _plain(row["words"]).split(), np.repeat(np.arange(len(row["langs"])), row["n_distinct"])
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of numbers from 0 to 2**32 - 1 as compressed bytes, the lowest byte of all numbers first."""
+    planes = np.stack(columns).astype("<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(_plain(packed), np.uint8).reshape(columns, 4, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0].astype(np.int64)
+
+
+def _plain(packed: bytes) -> bytes:
+    return pa.input_stream(pa.py_buffer(packed), "zstd").read()
+
+
+def _rows(columns: str, rows: Sequence[tuple]) -> pa.RecordBatch:
+    names, types = zip(*(c.split() for c in columns.split(", ")))
+    values = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(v, _TYPES[t]) for v, t in zip(values, types)], names)
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:

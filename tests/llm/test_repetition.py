@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from statcube.llm import lines, phrases, repeats
+from statcube.llm import corpus, lines, phrases, repeats
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -88,6 +88,19 @@ def test_phrases(spark, monkeypatch, batch, tile):
     assert len(got) == 90 and {tuple(r) for r in got} == phrases_by_brute_force(rows, 8, 30)
 
 
+def test_rare_phrases_of_frequent_words_take_no_rows(spark, monkeypatch):
+    written = []
+    def stored(df, name, *compression):
+        written.append(corpus.stored(df, name, *compression))
+        return written[-1]
+    monkeypatch.setattr(phrases, "stored", stored)
+    rng = random.Random(8)
+    # Made up: each of 100 words comes up some 60 times, few pairs more than twice.
+    docs = spark.createDataFrame([("en", " ".join(f"w{rng.randrange(100)}" for _ in range(60))) for _ in range(100)], "lang string, text string")
+    assert phrases.phrases(docs.coalesce(1), min_count=20).count() == 0
+    assert sum(df.count() for df in written) < 200
+
+
 def test_no_phrases(spark):
     docs = spark.createDataFrame([("en", "one two"), (None, None)], "lang string, text string")
     assert phrases.phrases(docs).count() == 0 and phrases.phrases(docs.filter("false")).count() == 0
